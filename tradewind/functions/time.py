@@ -62,3 +62,13 @@ def millis_between(start: Column, end: Column) -> Column:
     """``end - start`` in (fractional) milliseconds, for instants."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1000.0)
 
+
+
+def ntz_literal(wall_time) -> Column:
+    """A TIMESTAMP_NTZ literal holding ``wall_time`` (a naive datetime, read as wall time) exactly."""
+    return F.expr(f"TIMESTAMP_NTZ'{wall_time.replace(tzinfo=None).isoformat(sep=' ')}'")
+
+
+def instant_literal(utc_wall_time) -> Column:
+    """A TIMESTAMP literal for the instant whose UTC wall time is ``utc_wall_time``."""
+    return from_utc_wall_time(ntz_literal(utc_wall_time))
