@@ -7,7 +7,7 @@ so they stay inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A private-use code point closes the wrapper array in ``strict_json_object``.
@@ -36,6 +36,31 @@ def strict_json_object(text: Column) -> Column:
     return F.when(whole & text.rlike(_LEADING_OBJECT), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def materialize(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each computed exactly once per row.
+
+    The values come out of a generator (``inline`` of a one-row array), and
+    the optimizer neither pushes filters below a generator's outputs nor
+    inlines them into later expressions. Without this, a filter on a value
+    derived from a parsed document is rewritten in terms of the parse and
+    evaluates it once per reference.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
+def parse_object(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
+    """Add ``name``: the variant of ``text`` when it is exactly one JSON object, else NULL; parsed once per row."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    step = materialize(df, _wrapped=wrapped, _object=text.rlike(_LEADING_OBJECT))
+    w = F.col("_wrapped")
+    whole = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
+        w, "$[2]", "variant"
+    ).isNull()
+    doc = F.when(whole & F.col("_object"), F.try_variant_get(w, "$[0]", "variant"))
+    return step.withColumn(name, doc).drop("_wrapped", "_object")
+
+
 def utf8_text(data: Column) -> Column:
     """Binary column decoded as UTF-8 text; NULL when the bytes are not valid UTF-8."""
     text = data.cast("string")

@@ -39,31 +39,34 @@ BAD_SYMBOL = "bad_symbol"
 
 def parse_frames(frames: DataFrame, text_col: str = "raw") -> DataFrame:
     """Add ``doc`` (the frame as a variant, NULL when not a strict JSON object) and ``frame_type``."""
-    doc = J.strict_json_object(F.col(text_col))
-    return frames.withColumn("doc", doc).withColumn("frame_type", F.try_variant_get("doc", "$.type", "string"))
+    parsed = J.parse_object(frames, F.col(text_col), "doc")
+    return parsed.withColumn("frame_type", F.try_variant_get("doc", "$.type", "string"))
 
 
 def classify_frames(frames: DataFrame, text_col: str = "raw") -> DataFrame:
-    """Add ``outcome``, ``reason`` (for rejected frames), ``routing_key`` and ``data``.
+    """Add ``doc``, ``frame_type``, ``outcome``, ``reason`` (for rejected frames), ``routing_key`` and ``data``.
 
     ``data`` is the frame's trade list as ``ARRAY<VARIANT>`` for admitted
     frames and NULL otherwise; ``routing_key`` is the first trade's symbol
     when it is a non-empty string, the key the producer publishes under.
+    Each frame is parsed once and its fields read once, so filters on the
+    outcome never repeat the parse.
     """
-    parsed = parse_frames(frames, text_col)
+    parsed = J.parse_object(frames, F.col(text_col), "doc")
     data_field = J.field(F.col("doc"), "$.data")
-    parsed = parsed.withColumn("_data_field", data_field).withColumn(
-        "_data", J.as_variant_array(F.col("_data_field"))
+    parsed = J.materialize(
+        parsed,
+        frame_type=F.try_variant_get("doc", "$.type", "string"),
+        _has_data=data_field.isNotNull(),
+        _data=J.as_variant_array(data_field),
     )
     first = F.get(F.col("_data"), 0)
-    parsed = parsed.withColumn("_first_is_object", J.is_object(first)).withColumn(
-        "_first_s", J.field(first, "$.s")
-    )
-    s_kind = J.kind(F.col("_first_s"))
-    bad_data = F.col("_data_field").isNotNull() & (
+    parsed = J.materialize(parsed, _first_is_object=J.is_object(first), _first_s=J.field(first, "$.s"))
+    parsed = J.materialize(parsed, _s_kind=J.kind(F.col("_first_s")))
+    bad_data = F.col("_has_data") & (
         F.col("_data").isNull() | (F.size("_data") == 0) | ~F.coalesce(F.col("_first_is_object"), F.lit(False))
     )
-    bad_symbol = F.col("_first_s").isNotNull() & ~s_kind.isin("STRING", "VOID")
+    bad_symbol = F.col("_first_s").isNotNull() & ~F.col("_s_kind").isin("STRING", "VOID")
     ftype = F.col("frame_type")
     reason = (
         F.when(F.col("doc").isNull(), F.lit(NOT_JSON))
@@ -78,14 +81,14 @@ def classify_frames(frames: DataFrame, text_col: str = "raw") -> DataFrame:
         .when(bad_data | bad_symbol, F.lit(REJECTED))
         .otherwise(F.lit(ADMITTED))
     )
-    first_symbol = J.as_string(F.col("_first_s"))
+    first_symbol = F.when(F.col("_s_kind") == "STRING", F.variant_get(F.col("_first_s"), "$", "string"))
     routing_key = F.when((F.col("outcome") == ADMITTED) & (first_symbol != ""), first_symbol)
     return (
         parsed.withColumn("outcome", outcome)
         .withColumn("reason", reason)
         .withColumn("routing_key", routing_key)
         .withColumn("data", F.when(F.col("outcome") == ADMITTED, F.col("_data")))
-        .drop("_data_field", "_data", "_first_is_object", "_first_s")
+        .drop("_has_data", "_data", "_first_is_object", "_first_s", "_s_kind")
     )
 
 

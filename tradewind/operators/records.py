@@ -27,8 +27,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     A null value, invalid UTF-8, text that is not a JSON object, or a ``data``
     that is absent or not an array leaves ``data`` NULL.
     """
-    doc = J.strict_json_object(J.utf8_text(F.col("value")))
-    return records.withColumn("doc", doc).withColumn("data", J.as_variant_array(J.field(F.col("doc"), "$.data")))
+    parsed = J.parse_object(records, J.utf8_text(F.col("value")), "doc")
+    return J.materialize(parsed, data=J.as_variant_array(J.field(F.col("doc"), "$.data")))
 
 
 def record_trades(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
