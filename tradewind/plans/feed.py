@@ -21,7 +21,7 @@ from tradewind.operators.metrics import window_metrics
 from tradewind.operators.sequence import gaps
 from tradewind.operators.trades import trade_symbol
 from tradewind.sources import sinks
-from tradewind.sources.tables import FRAMES, SESSIONS, WATCHLIST, read_table
+from tradewind.sources.tables import FRAMES, SESSIONS, WATCHLIST, read_table, spread
 
 # Fixed ingest stamp for reproducible reruns of the producer job.
 RUN_AT = dt.datetime(2025, 3, 6, 0, 0, 0)
@@ -32,7 +32,7 @@ WATCHLIST_MAX_ROWS = 10_000
 
 def classified_frames(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     """Frames with ``outcome``, ``reason``, ``routing_key`` and ``data``; the scan reads ``raw`` and ``cols`` only."""
-    frames = read_table(spark, base, FRAMES).select("recv_id", "raw", *cols)
+    frames = spread(read_table(spark, base, FRAMES).select("recv_id", "raw", *cols), "recv_id")
     return FR.classify_frames(frames)
 
 

@@ -23,7 +23,7 @@ from tradewind.operators.metrics import multi_window_metrics, price_ema, window_
 from tradewind.operators.trades import trade_symbol
 from tradewind.plans.feed import watchlist_symbols
 from tradewind.sources import sinks
-from tradewind.sources.tables import RECORDS, STORED, read_table
+from tradewind.sources.tables import RECORDS, STORED, read_table, spread
 
 WINDOW = "1 minute"
 WATERMARK_DELAY_SECONDS = 600
@@ -43,7 +43,7 @@ RUN_AT = dt.datetime(2025, 3, 6, 0, 0, 0)
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, RECORDS)
+    return spread(read_table(spark, base, RECORDS), "partition", "offset")
 
 
 def topic_trades(spark: SparkSession, base: str, *keep: str) -> DataFrame:

@@ -26,6 +26,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` over every core when its scan yields fewer partitions than cores.
+
+    A feed table landed as one large file reads as a handful of tasks, and the
+    per-row JSON work after the scan would run on those few cores. A scan of
+    many files already has enough partitions and is returned as it is, so
+    this adds a shuffle only where the parallelism it buys outweighs it.
+    Hashing on the row's identity keeps copies of a row together and needs
+    no sort, unlike a round-robin split.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files of table ``name`` under ``base`` as a stream; new files are picked up as they land.
 
