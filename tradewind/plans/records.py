@@ -42,6 +42,50 @@ RECONCILE_TO = dt.datetime(2025, 3, 3, 6, 0)
 RUN_AT = dt.datetime(2025, 3, 6, 0, 0, 0)
 
 
+# Decoded trades of every record, stated in SQL over a ``topic_records`` view
+# (DuckDB dialect), used by the tests as an independent check of the decoder:
+# values that are not UTF-8 JSON objects and ``data`` that is not an array give
+# no trades; fields of another JSON type are NULL; ``t`` must be an integer
+# within years 1-9999.
+TOPIC_TRADES_SQL = """
+WITH docs AS (
+    SELECT partition, "offset", try(decode(value)) AS txt FROM topic_records
+), arrays AS (
+    SELECT partition, "offset", CAST(txt AS JSON) -> '$.data' AS data
+    FROM docs
+    WHERE json_valid(txt) AND json_type(txt) = 'OBJECT' AND json_type(txt, '$.data') = 'ARRAY'
+), elements AS (
+    SELECT partition, "offset", unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos, data
+    FROM arrays
+), fields AS (
+    SELECT partition, "offset", pos, json_extract(data, '$[' || pos || ']') AS e FROM elements
+)
+SELECT partition, "offset", CAST(pos AS INTEGER) AS pos,
+       CASE WHEN json_type(e, '$.s') = 'VARCHAR' THEN json_extract_string(e, '$.s') END AS symbol,
+       CASE WHEN json_type(e, '$.p') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(e, '$.p') AS DOUBLE) END AS price,
+       CASE WHEN json_type(e, '$.v') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(e, '$.v') AS DOUBLE) END AS volume,
+       CASE WHEN json_type(e, '$.t') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract(e, '$.t') AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+            THEN epoch_ms(CAST(json_extract(e, '$.t') AS BIGINT)) END AS timestamp
+FROM fields
+"""
+
+# One-minute window metrics over those trades, with epoch-aligned windows.
+TRADE_METRICS_SQL = f"""
+WITH trades AS ({TOPIC_TRADES_SQL}),
+bucketed AS (
+    SELECT CAST(floor(epoch_ms(timestamp) / 60000.0) AS BIGINT) * 60000 AS start_ms, symbol, price, volume
+    FROM trades WHERE timestamp IS NOT NULL
+)
+SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end, symbol,
+       avg(price) AS avg_price, sum(volume) AS total_volume
+FROM bucketed
+GROUP BY start_ms, symbol
+"""
+
+
 def records(spark: SparkSession, base: str) -> DataFrame:
     return spread(read_table(spark, base, RECORDS), "partition", "offset")
 
