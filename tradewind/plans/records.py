@@ -42,25 +42,28 @@ RECONCILE_TO = dt.datetime(2025, 3, 3, 6, 0)
 RUN_AT = dt.datetime(2025, 3, 6, 0, 0, 0)
 
 
-# Decoded trades of every record, stated in SQL over a ``topic_records`` view
-# (DuckDB dialect), used by the tests as an independent check of the decoder:
-# values that are not UTF-8 JSON objects and ``data`` that is not an array give
-# no trades; fields of another JSON type are NULL; ``t`` must be an integer
-# within years 1-9999.
-TOPIC_TRADES_SQL = """
+# The jobs below stated in SQL over a ``topic_records`` view (DuckDB dialect),
+# used by the tests as an independent check. Trade decoding: values that are
+# not UTF-8 JSON objects and ``data`` that is not an array give no trades;
+# fields of another JSON type are NULL; ``t`` must be an integer within years
+# 1-9999. ``source`` is the relation of records to decode.
+
+
+def _decoded_trades_sql(source: str, extra: str = "") -> str:
+    return f"""
 WITH docs AS (
-    SELECT partition, "offset", try(decode(value)) AS txt FROM topic_records
+    SELECT partition, "offset", {extra} try(decode(value)) AS txt FROM {source}
 ), arrays AS (
-    SELECT partition, "offset", CAST(txt AS JSON) -> '$.data' AS data
+    SELECT partition, "offset", {extra} CAST(txt AS JSON) -> '$.data' AS data
     FROM docs
     WHERE json_valid(txt) AND json_type(txt) = 'OBJECT' AND json_type(txt, '$.data') = 'ARRAY'
 ), elements AS (
-    SELECT partition, "offset", unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos, data
+    SELECT partition, "offset", {extra} unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos, data
     FROM arrays
 ), fields AS (
-    SELECT partition, "offset", pos, json_extract(data, '$[' || pos || ']') AS e FROM elements
+    SELECT partition, "offset", {extra} pos, json_extract(data, '$[' || pos || ']') AS e FROM elements
 )
-SELECT partition, "offset", CAST(pos AS INTEGER) AS pos,
+SELECT partition, "offset", {extra} CAST(pos AS INTEGER) AS pos,
        CASE WHEN json_type(e, '$.s') = 'VARCHAR' THEN json_extract_string(e, '$.s') END AS symbol,
        CASE WHEN json_type(e, '$.p') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN CAST(json_extract(e, '$.p') AS DOUBLE) END AS price,
@@ -72,19 +75,104 @@ SELECT partition, "offset", CAST(pos AS INTEGER) AS pos,
 FROM fields
 """
 
-# One-minute window metrics over those trades, with epoch-aligned windows.
-TRADE_METRICS_SQL = f"""
-WITH trades AS ({TOPIC_TRADES_SQL}),
-bucketed AS (
-    SELECT CAST(floor(epoch_ms(timestamp) / 60000.0) AS BIGINT) * 60000 AS start_ms, symbol, price, volume
-    FROM trades WHERE timestamp IS NOT NULL
+
+def _window_metrics_sql(trades: str, length_ms: int, extra: str = "") -> str:
+    return f"""
+SELECT {extra} epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + {length_ms}) AS window_end, symbol,
+       avg(price) AS avg_price, sum(volume) AS total_volume
+FROM (
+    SELECT CAST(floor(epoch_ms(timestamp) / {length_ms}.0) AS BIGINT) * {length_ms} AS start_ms,
+           symbol, price, volume
+    FROM ({trades}) WHERE timestamp IS NOT NULL
 )
-SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 60000) AS window_end, symbol,
+GROUP BY start_ms, symbol
+"""
+
+
+TOPIC_TRADES_SQL = _decoded_trades_sql("topic_records")
+
+TRADE_METRICS_SQL = _window_metrics_sql(TOPIC_TRADES_SQL, 60_000)
+
+WINDOW_METRICS_MULTI_SQL = " UNION ALL ".join(
+    _window_metrics_sql(TOPIC_TRADES_SQL, seconds * 1000, f"{seconds} AS window_seconds,")
+    for seconds in (60, 300, 3600)
+)
+
+SLIDING_WINDOW_METRICS_SQL = f"""
+SELECT epoch_ms(start_ms) AS window_start, epoch_ms(start_ms + 300000) AS window_end, symbol,
        avg(price) AS avg_price, sum(volume) AS total_volume
-FROM bucketed
+FROM (
+    SELECT (CAST(floor(epoch_ms(timestamp) / 60000.0) AS BIGINT) - back) * 60000 AS start_ms,
+           symbol, price, volume
+    FROM ({TOPIC_TRADES_SQL}), range(5) AS steps(back)
+    WHERE timestamp IS NOT NULL
+)
 GROUP BY start_ms, symbol
 """
 
+DEDUP_RECORDS_SQL = """
+SELECT key, value, topic, partition, min("offset") AS "offset",
+       arg_min(timestamp, "offset") AS timestamp, arg_min(timestampType, "offset") AS timestampType,
+       CAST(count(*) AS BIGINT) AS copies
+FROM topic_records
+GROUP BY topic, partition, key, value
+"""
+
+METRICS_DEDUPLICATED_SQL = _window_metrics_sql(_decoded_trades_sql(f"({DEDUP_RECORDS_SQL})"), 60_000)
+
+DECODE_FAILURES_SQL = """
+SELECT partition, "offset", reason FROM (
+    SELECT partition, "offset",
+           CASE WHEN value IS NULL THEN 'null_value'
+                WHEN txt IS NULL OR NOT json_valid(txt) OR json_type(txt) <> 'OBJECT' THEN 'not_json'
+                WHEN json_type(txt, '$.data') IS DISTINCT FROM 'ARRAY' THEN 'no_data'
+                WHEN json_array_length(txt, '$.data') = 0 THEN 'empty_data'
+           END AS reason
+    FROM (SELECT partition, "offset", value, try(decode(value)) AS txt FROM topic_records)
+)
+WHERE reason IS NOT NULL
+"""
+
+SYMBOL_ACTIVITY_SQL = f"""
+SELECT symbol, CAST(count(*) AS BIGINT) AS trades,
+       CAST(count(DISTINCT (partition, "offset")) AS BIGINT) AS records,
+       min(timestamp) AS first_trade, max(timestamp) AS last_trade
+FROM ({TOPIC_TRADES_SQL})
+GROUP BY symbol
+"""
+
+FIELD_QUALITY_REPORT_SQL = f"""
+SELECT date_trunc('hour', record_ts) AS hour,
+       CAST(count(*) AS BIGINT) AS trades,
+       CAST(count(*) FILTER (WHERE symbol IS NULL) AS BIGINT) AS null_symbol,
+       CAST(count(*) FILTER (WHERE symbol = '') AS BIGINT) AS empty_symbol,
+       CAST(count(*) FILTER (WHERE price IS NULL) AS BIGINT) AS null_price,
+       CAST(count(*) FILTER (WHERE volume IS NULL) AS BIGINT) AS null_volume,
+       CAST(count(*) FILTER (WHERE timestamp IS NULL) AS BIGINT) AS null_time,
+       CAST(count(*) FILTER (WHERE price <= 0) AS BIGINT) AS bad_price,
+       CAST(count(*) FILTER (WHERE volume <= 0) AS BIGINT) AS bad_volume
+FROM ({_decoded_trades_sql("(SELECT *, timestamp AS record_ts FROM topic_records)", "record_ts,")})
+GROUP BY 1
+"""
+
+PARTITION_LOAD_SQL = """
+WITH per_key AS (
+    SELECT partition, key, count(*) AS n, sum(coalesce(octet_length(value), 0)) AS b
+    FROM topic_records GROUP BY partition, key
+), ranked AS (
+    SELECT partition, key, n,
+           row_number() OVER (PARTITION BY partition ORDER BY n DESC, key ASC) AS place
+    FROM per_key WHERE key IS NOT NULL
+), totals AS (
+    SELECT partition, CAST(sum(n) AS BIGINT) AS records, CAST(sum(b) AS BIGINT) AS bytes,
+           CAST(count(key) AS BIGINT) AS keys
+    FROM per_key GROUP BY partition
+)
+SELECT t.partition, t.records, t.bytes, t.keys, decode(r.key) AS top_key,
+       CAST(r.n AS DOUBLE) / t.records AS top_share
+FROM totals t LEFT JOIN ranked r ON r.partition = t.partition AND r.place = 1
+"""
+
 
 def records(spark: SparkSession, base: str) -> DataFrame:
     return spread(read_table(spark, base, RECORDS), "partition", "offset")
