@@ -30,6 +30,19 @@ FEED_GAP_SECONDS = 60
 WATCHLIST_MAX_ROWS = 10_000
 
 
+# Gaps in the feed stated in SQL over a ``feed_frames`` view (DuckDB dialect),
+# used by the tests as an independent check of ``feed_gaps``.
+FEED_GAPS_SQL = """
+SELECT prev_at AS gap_start, recv_at AS gap_end,
+       (epoch_us(recv_at) - epoch_us(prev_at)) / 1000000.0 AS seconds
+FROM (
+    SELECT recv_at, lag(recv_at) OVER (ORDER BY recv_at) AS prev_at
+    FROM (SELECT DISTINCT recv_at FROM feed_frames WHERE recv_at IS NOT NULL)
+)
+WHERE epoch_us(recv_at) - epoch_us(prev_at) > 60000000
+"""
+
+
 def classified_frames(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     """Frames with ``outcome``, ``reason``, ``routing_key`` and ``data``; the scan reads ``raw`` and ``cols`` only."""
     frames = spread(read_table(spark, base, FRAMES).select("recv_id", "raw", *cols), "recv_id")
