@@ -22,6 +22,7 @@ from tradewind.operators.lateness import lag_bucket, late_drops
 from tradewind.operators.metrics import multi_window_metrics, price_ema, window_metrics
 from tradewind.operators.trades import trade_symbol
 from tradewind.plans.feed import watchlist_symbols
+from tradewind.plans.store import COMPACT_STORED_METRICS_SQL
 from tradewind.sources import sinks
 from tradewind.sources.tables import RECORDS, STORED, read_table, spread
 
@@ -174,6 +175,66 @@ FROM totals t LEFT JOIN ranked r ON r.partition = t.partition AND r.place = 1
 """
 
 
+LAND_TRADES_BY_DAY_SQL = f"""
+SELECT *, CAST(timestamp AS DATE) AS day FROM ({TOPIC_TRADES_SQL})
+"""
+
+LATENESS_HISTOGRAM_SQL = f"""
+SELECT date_trunc('hour', record_ts) AS hour,
+       CASE WHEN lag_us < 0 THEN 'negative'
+            WHEN lag_us <= 1000000 THEN 'le_1s'
+            WHEN lag_us <= 60000000 THEN 'le_1m'
+            WHEN lag_us <= 600000000 THEN 'le_10m'
+            WHEN lag_us <= 3600000000 THEN 'le_1h'
+            WHEN lag_us <= 86400000000 THEN 'le_1d'
+            ELSE 'over_1d' END AS bucket,
+       CAST(count(*) AS BIGINT) AS trades
+FROM (
+    SELECT record_ts, epoch_us(record_ts) - epoch_us(timestamp) AS lag_us
+    FROM ({_decoded_trades_sql("(SELECT *, timestamp AS record_ts FROM topic_records)", "record_ts,")})
+    WHERE timestamp IS NOT NULL
+)
+GROUP BY 1, 2
+"""
+
+WATCHLIST_METRICS_SQL = _window_metrics_sql(
+    f"""SELECT * FROM ({TOPIC_TRADES_SQL})
+    WHERE symbol IN (SELECT symbol FROM watchlist WHERE removed_at IS NULL AND symbol IS NOT NULL)""",
+    60_000,
+)
+
+# Measures are rounded half away from zero from the double's shortest decimal
+# text, as Spark's cast does; a direct cast in DuckDB can round a value just
+# below a tie upwards.
+RECONCILE_STORE_SQL = f"""
+WITH stored AS (
+    SELECT window_start, symbol, avg_price AS stored_avg_price, total_volume AS stored_total_volume
+    FROM ({COMPACT_STORED_METRICS_SQL})
+    WHERE window_start >= TIMESTAMP '2025-03-03 00:00:00' AND window_start < TIMESTAMP '2025-03-03 06:00:00'
+      AND epoch_us(window_end) - epoch_us(window_start) = 60000000
+), computed AS (
+    SELECT window_start, symbol,
+           CAST(CAST(CAST(avg_price AS VARCHAR) AS DECIMAL(38, 28)) AS DECIMAL(18, 8)) AS computed_avg_price,
+           CAST(CAST(CAST(total_volume AS VARCHAR) AS DECIMAL(38, 28)) AS DECIMAL(18, 8)) AS computed_total_volume
+    FROM ({TRADE_METRICS_SQL})
+    WHERE window_start >= TIMESTAMP '2025-03-03 00:00:00' AND window_start < TIMESTAMP '2025-03-03 06:00:00'
+      AND (avg_price IS NULL OR (isfinite(avg_price) AND abs(avg_price) < 1e10))
+      AND (total_volume IS NULL OR (isfinite(total_volume) AND abs(total_volume) < 1e10))
+      AND (symbol IS NULL OR length(symbol) <= 50)
+)
+SELECT coalesce(s.window_start, c.window_start) AS window_start,
+       CASE WHEN s.window_start IS NOT NULL THEN s.symbol ELSE c.symbol END AS symbol,
+       stored_avg_price, stored_total_volume, computed_avg_price, computed_total_volume,
+       CASE WHEN c.window_start IS NULL THEN 'only_stored'
+            WHEN s.window_start IS NULL THEN 'only_computed'
+            WHEN stored_avg_price IS DISTINCT FROM computed_avg_price
+              OR stored_total_volume IS DISTINCT FROM computed_total_volume THEN 'differs'
+            ELSE 'same' END AS status
+FROM stored s FULL OUTER JOIN computed c
+  ON s.window_start = c.window_start AND s.symbol IS NOT DISTINCT FROM c.symbol
+"""
+
+
 def records(spark: SparkSession, base: str) -> DataFrame:
     return spread(read_table(spark, base, RECORDS), "partition", "offset")
 
