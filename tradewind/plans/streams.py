@@ -34,6 +34,9 @@ RECEIPT_DELAY = "5 minutes"
 INGEST_DEDUP_DELAY = "1 hour"
 RUN_AT = dt.datetime(2025, 3, 6, 0, 0, 0)
 METRICS_ORDER = ("window_start", "symbol")
+# Row identities that spread a narrow file stream over all cores.
+RECORD_KEYS = ("partition", "offset")
+FRAME_KEYS = ("recv_id",)
 
 
 def _folders(spark: SparkSession, job: str, checkpoint: str | None, output: str | None) -> tuple[str, str]:
@@ -117,7 +120,7 @@ def trade_metrics_stream(
 ) -> DataFrame:
     """The flagship as an append-mode stream over the topic's records; returns what the sink holds."""
     checkpoint, output = _folders(spark, "trade_metrics_stream", checkpoint, output)
-    df = trade_metrics_stream_df(stream_table(spark, base, RECORDS))
+    df = trade_metrics_stream_df(stream_table(spark, base, RECORDS, spread_keys=RECORD_KEYS))
     run_until_caught_up(df, BatchTableWriter(output, order=METRICS_ORDER), checkpoint, "trade_metrics_stream")
     return read_batches(spark, output, METRICS_SCHEMA)
 
@@ -138,7 +141,7 @@ def metrics_to_store(
     checkpoint, output = _folders(spark, "metrics_to_store", checkpoint, output)
     rejects = rejects or output.rstrip("/") + "_rejects"
     writer = BatchTableWriter(output, rejects, split=lambda b: C.to_stored(b, now), order=METRICS_ORDER)
-    df = trade_metrics_stream_df(stream_table(spark, base, RECORDS))
+    df = trade_metrics_stream_df(stream_table(spark, base, RECORDS, spread_keys=RECORD_KEYS))
     run_until_caught_up(df, writer, checkpoint, "metrics_to_store")
     return read_batches(spark, output, STORED_SCHEMA)
 
@@ -148,7 +151,7 @@ def frames_to_metrics_stream(
 ) -> DataFrame:
     """Whole feed path as one stream: landed frames to finalized one-minute window metrics."""
     checkpoint, output = _folders(spark, "frames_to_metrics_stream", checkpoint, output)
-    df = frames_to_metrics_stream_df(stream_table(spark, base, FRAMES))
+    df = frames_to_metrics_stream_df(stream_table(spark, base, FRAMES, spread_keys=FRAME_KEYS))
     run_until_caught_up(df, BatchTableWriter(output, order=METRICS_ORDER), checkpoint, "frames_to_metrics_stream")
     return read_batches(spark, output, METRICS_SCHEMA)
 
@@ -158,7 +161,7 @@ def stream_frame_outcomes(
 ) -> DataFrame:
     """Hourly frame outcome report as a stream, each hour emitted once it is closed."""
     checkpoint, output = _folders(spark, "stream_frame_outcomes", checkpoint, output)
-    df = frame_outcomes_stream_df(stream_table(spark, base, FRAMES))
+    df = frame_outcomes_stream_df(stream_table(spark, base, FRAMES, spread_keys=FRAME_KEYS))
     run_until_caught_up(df, BatchTableWriter(output, preview=False), checkpoint, "stream_frame_outcomes")
     return read_batches(spark, output, OUTCOMES_SCHEMA)
 
@@ -186,6 +189,6 @@ def ingest_frames_stream(
     checkpoint, output = _folders(spark, "ingest_frames_stream", checkpoint, output)
     rejected_log = rejected_log or output.rstrip("/") + "_rejected"
     writer = BatchTableWriter(output, rejected_log, split=_split_ingest, preview=False)
-    df = ingest_stream_df(stream_table(spark, base, FRAMES, max_files_per_trigger), now)
+    df = ingest_stream_df(stream_table(spark, base, FRAMES, max_files_per_trigger, FRAME_KEYS), now)
     run_until_caught_up(df, writer, checkpoint, "ingest_frames_stream")
     return read_batches(spark, output, PUBLISHED_SCHEMA)

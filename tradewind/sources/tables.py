@@ -42,17 +42,30 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    base: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    spread_keys: tuple[str, ...] = (),
+) -> DataFrame:
     """Files of table ``name`` under ``base`` as a stream; new files are picked up as they land.
 
     A file stream needs a folder, so the table's files are selected from
-    ``base`` by name. The schema comes from the Parquet footers.
+    ``base`` by name. The schema comes from the Parquet footers. With
+    ``spread_keys``, a stream whose landed files read as fewer partitions
+    than cores is hash-partitioned on those keys, as ``spread`` does for a
+    batch scan; a stream over many files is left as it is.
     """
-    schema = read_table(spark, base, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    landed = read_table(spark, base, name)
+    reader = spark.readStream.schema(landed.schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    stream = reader.parquet(base)
+    cores = spark.sparkContext.defaultParallelism
+    if spread_keys and landed.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores, *spread_keys)
+    return stream
 
 
 def read_frames(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "text") -> DataFrame:
