@@ -1,5 +1,6 @@
 """Feed jobs over whole tables against brute-force Python versions of their definitions."""
 
+import json
 from collections import defaultdict
 
 import pyarrow as pa
@@ -140,3 +141,20 @@ def test_unsubscribed_trades(spark, base, frames, sessions):
                 want[(conn, s)] += 1
     got = {(r.conn_id, r.symbol): r.trades for r in feed.unsubscribed_trades(spark, base).collect()}
     assert got == dict(want)
+
+
+def test_ingest_frames_publishes_admitted_and_logs_rejected(spark, base, frames, scratch):
+    landed = f"{scratch}/landed"
+    published = feed.ingest_frames(spark, base, landed_path=landed).collect()
+    stamp = "2025-03-06T00:00:00.000000"
+    want = {}
+    for rid, (_conn, _at, raw, (outcome, key, _data)) in frames.items():
+        if outcome == "admitted":
+            doc = brute.strict_object(raw)
+            doc["timestamp"] = stamp
+            want[rid] = (key.encode("utf-8") if key is not None else None, doc)
+    got = {r.recv_id: (r.key, json.loads(bytes(r.value).decode("utf-8"))) for r in published}
+    assert len(published) == len(got)
+    assert got == want
+    log = {r.recv_id for r in feed.rejected_log(spark, landed).collect()}
+    assert log == {rid for rid, f in frames.items() if f[3][0] == "rejected"}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradewind import session as S
 from tradewind.functions.time import utc_hour
 from tradewind.operators import frames as FR
-from tradewind.operators.ingest import ingest
+from tradewind.operators.ingest import publish_or_log
 from tradewind.operators.metrics import window_metrics
 from tradewind.operators.sequence import gaps
 from tradewind.operators.trades import trade_symbol
@@ -181,22 +181,37 @@ def frames_to_metrics(spark: SparkSession, base: str, length: str = "1 minute")
 
 
 def ingest_frames(
-    spark: SparkSession, base: str, now: dt.datetime = RUN_AT, topic_path: str | None = None
+    spark: SparkSession,
+    base: str,
+    now: dt.datetime = RUN_AT,
+    topic_path: str | None = None,
+    landed_path: str | None = None,
 ) -> DataFrame:
     """Producer job: admitted frames keyed by first symbol, stamped and encoded, published to a topic.
 
-    Rejected frames are written to a log table with their ``recv_id`` and
-    reason. Without a broker, the topic is a Parquet folder with the topic's
-    ``key``/``value`` columns plus ``recv_id``; the published rows are returned.
+    Every frame is parsed once. Published records and the log of rejected
+    frames (``recv_id``, ``reason``) are written in one pass, partitioned by
+    ``outcome`` under ``landed_path``: the ``outcome=admitted`` part is the
+    topic and the ``outcome=rejected`` part the log (``rejected_log``). With ``topic_path``, the records are
+    also published there through ``write_records``. Without a broker, the
+    topic holds the record's ``key``/``value`` plus ``recv_id``; the published
+    rows are returned.
     """
-    run = S.run_folder(spark, "ingest_frames")
-    topic = topic_path or run + "/topic"
-    c = classified_frames(spark, base)
-    records = FR.once_per_landing(ingest(c, now), "recv_id")
-    sinks.write_records(records, servers="", topic="market-trades", fmt="parquet", path=topic)
-    log = FR.once_per_landing(FR.rejected(c).select("recv_id", "reason"))
-    sinks.write_table(log, run + "/rejected_log")
-    return spark.read.parquet(topic).select("recv_id", "key", "value")
+    landed = landed_path or S.run_folder(spark, "ingest_frames") + "/landed"
+    rows = FR.once_per_landing(publish_or_log(classified_frames(spark, base), now))
+    rows.write.partitionBy("outcome").parquet(landed)
+    published = (
+        spark.read.parquet(landed).where(F.col("outcome") == FR.ADMITTED).select("recv_id", "key", "value")
+    )
+    if topic_path is None:
+        return published
+    sinks.write_records(published, servers="", topic="market-trades", fmt="parquet", path=topic_path)
+    return spark.read.parquet(topic_path).select("recv_id", "key", "value")
+
+
+def rejected_log(spark: SparkSession, landed: str) -> DataFrame:
+    """The rejected frames (``recv_id``, ``reason``) logged by a run of ``ingest_frames`` in ``landed``."""
+    return spark.read.parquet(landed).where(F.col("outcome") == FR.REJECTED).select("recv_id", "reason")
 
 
 def active_watchlist(spark: SparkSession, base: str) -> DataFrame:

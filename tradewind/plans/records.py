@@ -511,11 +511,13 @@ def approx_symbols_per_hour(spark: SparkSession, base: str) -> DataFrame:
 def conform_metrics(spark: SparkSession, base: str, rejects_path: str | None = None) -> DataFrame:
     """Flagship rows converted to the stored types, with a ``reason`` for rows the store cannot hold.
 
-    Rows with a reason are also written to a rejects table.
+    The metrics are computed once and written; rows with a reason are then
+    copied from that table to a rejects table.
     """
-    conformed = C.conform_metrics(trade_metrics(spark, base))
-    out = rejects_path or S.run_folder(spark, "conform_metrics") + "/rejects"
-    sinks.write_table(conformed.where(F.col("reason").isNotNull()), out)
+    run = S.run_folder(spark, "conform_metrics")
+    sinks.write_table(C.conform_metrics(trade_metrics(spark, base)), run + "/conformed")
+    conformed = spark.read.parquet(run + "/conformed")
+    sinks.write_table(conformed.where(F.col("reason").isNotNull()), rejects_path or run + "/rejects")
     return conformed
 
 

@@ -19,7 +19,7 @@ from tradewind import session as S
 from tradewind.operators import conform as C
 from tradewind.operators import frames as FR
 from tradewind.operators import records as R
-from tradewind.operators.ingest import stamp_ingest_time
+from tradewind.operators.ingest import publish_or_log
 from tradewind.operators.metrics import aggregate_windows, flatten_windows
 from tradewind.sources.tables import FRAMES, RECORDS, stream_table
 from tradewind.streaming.batches import BatchTableWriter, read_batches, run_until_caught_up
@@ -87,16 +87,7 @@ def ingest_stream_df(frames: DataFrame, now: dt.datetime = RUN_AT, dedup_delay:
     the dedup shuffle, so only what is published or logged moves.
     """
     classified = FR.classify_frames(frames.select("recv_id", "recv_at", "raw"))
-    kept = classified.where(F.col("outcome").isin(FR.ADMITTED, FR.REJECTED))
-    stamped = stamp_ingest_time(kept, now)
-    encoded = stamped.select(
-        "recv_id",
-        "recv_at",
-        "outcome",
-        "reason",
-        F.col("routing_key").cast("binary").alias("key"),
-        F.when(F.col("outcome") == FR.ADMITTED, F.to_json(F.col("fields")).cast("binary")).alias("value"),
-    )
+    encoded = publish_or_log(classified, now, ("recv_id", "recv_at"))
     return encoded.withWatermark("recv_at", dedup_delay).dropDuplicatesWithinWatermark(["recv_id"])
 
 
