@@ -71,12 +71,16 @@ def rejected_frames(spark: SparkSession, base: str, quarantine: str | None = Non
 
 
 def routing_key_load(spark: SparkSession, base: str) -> DataFrame:
-    """How admitted frames, trades and bytes spread over routing keys, and each key's share of frames."""
+    """How admitted frames, trades and bytes spread over routing keys, and each key's share of frames.
+
+    The per-key table (one row per symbol) is materialized once, so the
+    frames are parsed once for both the total and the shares.
+    """
     c = FR.admitted(classified_frames(spark, base))
     narrow = c.select(
         "recv_id", "routing_key", FR.trade_count(c).alias("n"), F.octet_length("raw").alias("b")
     )
-    per_key = (
+    per_key = S.materialize(
         FR.once_per_landing(narrow)
         .groupBy("routing_key")
         .agg(F.count(F.lit(1)).alias("frames"), F.sum("n").alias("trades"), F.sum("b").alias("bytes"))

@@ -19,7 +19,7 @@ from tradewind.operators import conform as C
 from tradewind.operators import records as R
 from tradewind.operators import stored as ST
 from tradewind.operators.lateness import lag_bucket, late_drops
-from tradewind.operators.metrics import multi_window_metrics, price_ema, window_metrics
+from tradewind.operators.metrics import flatten_windows, multi_window_metrics, price_ema, window_metrics
 from tradewind.operators.trades import trade_symbol
 from tradewind.plans.feed import watchlist_symbols
 from tradewind.plans.store import COMPACT_STORED_METRICS_SQL
@@ -445,12 +445,24 @@ def final_watermark_micros(trades: DataFrame, delay_seconds: int = WATERMARK_DEL
 
 
 def pending_windows(spark: SparkSession, base: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Flagship rows an append-mode stream still holds at the end of the input: window end after the final watermark."""
+    """Flagship rows an append-mode stream still holds at the end of the input: window end after the final watermark.
+
+    The window aggregate also keeps each window's latest trade time and is
+    materialized once; the final watermark (latest trade time minus the
+    delay) and the filter both read that table, so trades are decoded once.
+    """
     trades = topic_trades(spark, base)
-    mark = final_watermark_micros(trades, delay_seconds)
-    metrics = window_metrics(trades, WINDOW)
-    if mark is None:
+    per_window = trades.groupBy(F.window("timestamp", WINDOW).alias("window"), "symbol").agg(
+        F.avg("price").alias("avg_price"),
+        F.sum("volume").alias("total_volume"),
+        F.max(F.unix_micros("timestamp")).alias("latest_us"),
+    )
+    per_window = S.materialize(per_window)
+    latest = per_window.agg(F.max("latest_us")).scalar()
+    metrics = flatten_windows(per_window)
+    if latest is None:
         return metrics
+    mark = latest - delay_seconds * 1_000_000
     return metrics.where(F.unix_micros("window_end") > F.lit(mark))
 
 

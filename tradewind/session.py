@@ -34,3 +34,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def small_enough_to_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written under the shared checkpoint folder, its lineage cut.
+
+    For a small intermediate result that feeds both a scalar and the final
+    output, so the work behind it runs once. Needs a checkpoint folder every
+    executor can reach (see ``shared_root``).
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
