@@ -111,6 +111,9 @@ def test_upsert_replaces_matching_keys_and_is_idempotent(spark, base, scratch):
     assert Counter(rows_of(merged)) == kept + new
     again = ST.upsert(merged, new_rows)
     assert Counter(rows_of(again)) == Counter(rows_of(merged))
+    first = Counter(rows_of(merged))
+    rerun = RJ.upsert_metrics_store(spark, base, store_path=scratch + "/v1")
+    assert Counter(rows_of(rerun)) == first
 
 
 def test_conform_rounding_and_reasons(spark):

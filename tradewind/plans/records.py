@@ -235,6 +235,11 @@ FROM stored s FULL OUTER JOIN computed c
 """
 
 
+def window_day():
+    """Calendar day of a stored row's zone-less UTC ``window_start``."""
+    return F.col("window_start").cast("date")
+
+
 def records(spark: SparkSession, base: str) -> DataFrame:
     return spread(read_table(spark, base, RECORDS), "partition", "offset")
 
@@ -553,18 +558,23 @@ def upsert_metrics_store(
 ) -> DataFrame:
     """Merge conformed flagship metrics into the stored table, replacing rows of the same window key.
 
-    The new rows are staged to a table first, so the merge reads a fixed
-    input; the merged table is written as a new version in one job and read
-    back. Rows that do not fit the store are left out.
+    The store is kept laid out by day of ``window_start`` under
+    ``store_path``; a first run lays out ``stock_metrics`` there. The new rows
+    are staged first, so the merge reads a fixed input, and only the days
+    they touch are read, merged and replaced: the cost of a merge follows
+    the new rows, not the size of the store. Rows that do not fit the store
+    are left out. Returns the whole store after the merge.
     """
     run = S.run_folder(spark, "upsert_metrics_store")
     new_rows, _ = C.to_stored(trade_metrics(spark, base), now)
     sinks.write_table(new_rows, run + "/staged")
     staged = spark.read.parquet(run + "/staged")
-    merged = ST.upsert(stored_metrics(spark, base), staged)
-    out = store_path or run + "/store"
-    sinks.write_table(merged, out)
-    return spark.read.parquet(out)
+    store = store_path or run + "/store"
+    if not sinks.table_exists(spark, store):
+        sinks.write_by_day(stored_metrics(spark, base).withColumn("day", window_day()), store, "day")
+    changes = staged.withColumn("day", window_day())
+    sinks.merge_days(spark, store, changes, ST.upsert, run + "/merged", lambda rows: window_day())
+    return sinks.read_by_day(spark, store).select(*C.STORED_COLUMNS)
 
 
 def reconcile_store(
