@@ -559,9 +559,10 @@ def upsert_metrics_store(
     """Merge conformed flagship metrics into the stored table, replacing rows of the same window key.
 
     The store is kept laid out by day of ``window_start`` under
-    ``store_path``; a first run lays out ``stock_metrics`` there. The new rows
-    are staged first, so the merge reads a fixed input, and only the days
-    they touch are read, merged and replaced: the cost of a merge follows
+    ``store_path``; a first run writes ``stock_metrics`` merged with the new
+    rows there in that layout. The new rows are always staged first, so the
+    merge reads a fixed input; on later runs only the days they touch are
+    read, merged and replaced: the cost of a merge follows
     the new rows, not the size of the store. Rows that do not fit the store
     are left out. Returns the whole store after the merge.
     """
@@ -570,10 +571,12 @@ def upsert_metrics_store(
     sinks.write_table(new_rows, run + "/staged")
     staged = spark.read.parquet(run + "/staged")
     store = store_path or run + "/store"
-    if not sinks.table_exists(spark, store):
-        sinks.write_by_day(stored_metrics(spark, base).withColumn("day", window_day()), store, "day")
-    changes = staged.withColumn("day", window_day())
-    sinks.merge_days(spark, store, changes, ST.upsert, run + "/merged", lambda rows: window_day())
+    if sinks.table_exists(spark, store):
+        changes = staged.withColumn("day", window_day())
+        sinks.merge_days(spark, store, changes, ST.upsert, run + "/merged", lambda rows: window_day())
+    else:
+        merged = ST.upsert(stored_metrics(spark, base), staged)
+        sinks.write_by_day(merged.withColumn("day", window_day()), store, "day")
     return sinks.read_by_day(spark, store).select(*C.STORED_COLUMNS)
 
 
