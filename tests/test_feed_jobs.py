@@ -158,3 +158,43 @@ def test_ingest_frames_publishes_admitted_and_logs_rejected(spark, base, frames,
     assert got == want
     log = {r.recv_id for r in feed.rejected_log(spark, landed).collect()}
     assert log == {rid for rid, f in frames.items() if f[3][0] == "rejected"}
+
+
+def rejection_reason(raw):
+    """The quarantine reason of a rejected frame, by the admission rules in order."""
+    doc = brute.strict_object(raw)
+    if doc is None:
+        return "not_json"
+    data = doc.get("data")
+    if not isinstance(data, list) or not data or not isinstance(data[0], dict):
+        return "bad_data"
+    return "bad_symbol"
+
+
+def test_rejected_frames_carry_their_reason(spark, base, frames):
+    want = {
+        rid: (conn, at, raw, rejection_reason(raw))
+        for rid, (conn, at, raw, (outcome, _k, _d)) in frames.items()
+        if outcome == "rejected"
+    }
+    df = feed.rejected_frames(spark, base).select(
+        "recv_id", "conn_id", F.unix_micros("recv_at").alias("at"), "raw", "reason"
+    )
+    rows = df.collect()
+    assert len(rows) == len(want)
+    assert {r.recv_id: (r.conn_id, r.at, r.raw, r.reason) for r in rows} == want
+
+
+def test_frames_to_metrics(spark, base, frames):
+    trades = [brute.trade(e) for _c, _a, _r, (_o, _k, data) in admitted(frames).values() for e in data or []]
+    want = brute.window_metrics(trades)
+    df = feed.frames_to_metrics(spark, base).select(
+        F.unix_millis("window_start").alias("ws"), F.unix_millis("window_end").alias("we"), "symbol", "avg_price", "total_volume"
+    )
+    got = {(r.ws, r.symbol): (r.we, r.avg_price, r.total_volume) for r in df.collect()}
+    assert set(got) == set(want)
+    for k, (p, v) in want.items():
+        we, gp, gv = got[k]
+        assert we == k[0] + 60_000
+        assert (gp is None and p is None) or abs(gp - p) <= 1e-9 * max(1.0, abs(p))
+        assert (gv is None and v is None) or abs(gv - v) <= 1e-9 * max(1.0, abs(v))
