@@ -73,7 +73,7 @@ def run_metrics(spark, folder, checkpoint, output):
 
 
 def approx_rows(rows):
-    return [(ws, sym, round(p, 9), round(v, 9)) for ws, sym, p, v in rows]
+    return [(ws, sym, None if p is None else round(p, 9), None if v is None else round(v, 9)) for ws, sym, p, v in rows]
 
 
 def test_resumed_stream_keeps_open_windows_and_offsets(spark, scratch):
@@ -106,16 +106,27 @@ def test_replayed_batch_overwrites_its_folder(spark, scratch):
     assert read_batches(spark, out, "n INT, s STRING").count() == 3
 
 
-def test_stream_metrics_are_batch_metrics_of_closed_windows(spark, sf):
+def test_stream_and_pending_windows_make_up_the_batch_metrics(spark, sf):
     stream = metric_rows(ST.trade_metrics_stream(spark, sf))
+    pending = metric_rows(RJ.pending_windows(spark, sf))
+    batch = metric_rows(RJ.trade_metrics(spark, sf))
+    # The whole table arrives in one micro-batch, so no trade is behind the watermark when it is read.
+    assert approx_rows(sorted(stream + pending, key=lambda r: (r[0], r[1] is not None, r[1] or ""))) == approx_rows(
+        batch
+    )
+    assert not {(r[0], r[1]) for r in stream} & {(r[0], r[1]) for r in pending}
+
+
+def test_metrics_to_store_holds_the_conformed_stream_rows(spark, sf):
+    stream = {(r[0], r[1]) for r in metric_rows(ST.trade_metrics_stream(spark, sf))}
     stored = ST.metrics_to_store(spark, sf)
-    assert stored.count() <= len(stream)
+    # Stored bounds are zone-less UTC wall times; the test session runs in UTC.
+    ws = F.unix_millis(F.col("window_start").cast("timestamp")).alias("ws")
+    keys = [(r.ws, r.symbol) for r in stored.select(ws, "symbol").collect()]
+    assert len(keys) == len(set(keys))
+    assert set(keys) <= stream
     assert stored.where(F.length("symbol") > 50).count() == 0
-    batch = {(r[0], r[1]): r[2:] for r in metric_rows(RJ.trade_metrics(spark, sf))}
-    # Late trades are dropped by the stream, so a stream window can only lack trades the batch counted.
-    assert all((r[0], r[1]) in batch for r in stream)
-    same = sum(1 for r in stream if batch[(r[0], r[1])] == r[2:])
-    assert same >= 0.9 * len(stream)
+    assert stored.where(F.col("created_at") != F.lit("2025-03-06 00:00:00").cast("timestamp_ntz")).count() == 0
 
 
 def test_ingest_stream_publishes_what_the_batch_producer_publishes(spark, sf):
