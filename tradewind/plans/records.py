@@ -175,6 +175,38 @@ FROM totals t LEFT JOIN ranked r ON r.partition = t.partition AND r.place = 1
 """
 
 
+RECORD_KEY_MISMATCH_SQL = f"""
+SELECT t.partition, t."offset", any_value(try(decode(r.key))) AS key_text,
+       CAST(count(*) AS INTEGER) AS trades,
+       CAST(count(*) FILTER (WHERE t.symbol IS DISTINCT FROM try(decode(r.key))) AS INTEGER) AS other
+FROM ({TOPIC_TRADES_SQL}) t
+JOIN topic_records r ON r.partition = t.partition AND r."offset" = t."offset"
+GROUP BY t.partition, t."offset"
+HAVING count(*) FILTER (WHERE t.symbol IS DISTINCT FROM try(decode(r.key))) > 0
+"""
+
+WILD_TRADE_TIMES_SQL = f"""
+SELECT partition, "offset", pos, symbol, timestamp,
+       CASE WHEN timestamp IS NULL THEN 'no_time'
+            WHEN epoch_us(timestamp) > epoch_us(record_ts) + 3600000000 THEN 'ahead'
+            ELSE 'behind' END AS problem
+FROM ({_decoded_trades_sql("(SELECT *, timestamp AS record_ts FROM topic_records)", "record_ts,")})
+WHERE timestamp IS NULL
+   OR epoch_us(timestamp) > epoch_us(record_ts) + 3600000000
+   OR epoch_us(timestamp) < epoch_us(record_ts) - 86400000000
+"""
+
+PREVIEW_BATCH_SQL = f"""
+SELECT * FROM ({TRADE_METRICS_SQL})
+ORDER BY window_start, symbol NULLS FIRST
+LIMIT 5
+"""
+
+PENDING_WINDOWS_SQL = f"""
+SELECT * FROM ({TRADE_METRICS_SQL})
+WHERE epoch_us(window_end) > (SELECT max(epoch_us(timestamp)) FROM ({TOPIC_TRADES_SQL})) - 600000000
+"""
+
 LAND_TRADES_BY_DAY_SQL = f"""
 SELECT *, CAST(timestamp AS DATE) AS day FROM ({TOPIC_TRADES_SQL})
 """
