@@ -143,7 +143,7 @@ GROUP BY symbol
 """
 
 FIELD_QUALITY_REPORT_SQL = f"""
-SELECT date_trunc('hour', record_ts) AS hour,
+SELECT date_trunc('hour', timezone('UTC', record_ts)) AS hour,
        CAST(count(*) AS BIGINT) AS trades,
        CAST(count(*) FILTER (WHERE symbol IS NULL) AS BIGINT) AS null_symbol,
        CAST(count(*) FILTER (WHERE symbol = '') AS BIGINT) AS empty_symbol,
@@ -212,7 +212,7 @@ SELECT *, CAST(timestamp AS DATE) AS day FROM ({TOPIC_TRADES_SQL})
 """
 
 LATENESS_HISTOGRAM_SQL = f"""
-SELECT date_trunc('hour', record_ts) AS hour,
+SELECT date_trunc('hour', timezone('UTC', record_ts)) AS hour,
        CASE WHEN lag_us < 0 THEN 'negative'
             WHEN lag_us <= 1000000 THEN 'le_1s'
             WHEN lag_us <= 60000000 THEN 'le_1m'
