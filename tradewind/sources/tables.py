@@ -36,10 +36,21 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Hashing on the row's identity keeps copies of a row together and needs
     no sort, unlike a round-robin split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    narrow = narrow_scan(df)
+    return df.repartition(narrow, *keys) if narrow else df
+
+
+def narrow_scan(df: DataFrame) -> int | None:
+    """The core count when ``df`` reads as fewer partitions than cores, else None.
+
+    None also when the count cannot be known here, as under Spark Connect,
+    which has no RDD view; the scan is then left as it is.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        return cores if df.rdd.getNumPartitions() < cores else None
+    except Exception:  # no RDD view of the plan in this session
+        return None
 
 
 def stream_table(
@@ -62,10 +73,8 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(base)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_keys and landed.rdd.getNumPartitions() < cores:
-        stream = stream.repartition(cores, *spread_keys)
-    return stream
+    narrow = narrow_scan(landed) if spread_keys else None
+    return stream.repartition(narrow, *spread_keys) if narrow else stream
 
 
 def read_frames(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "text") -> DataFrame:
