@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set to a fresh temporary one only in local mode when unset."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session: only its configuration is visible
+        sc = None
+    if sc is not None:
+        root = sc.getCheckpointDir() or root
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tradewind-"))
     return sc.getCheckpointDir().rstrip("/")
@@ -43,7 +48,11 @@ def materialize(df: DataFrame) -> DataFrame:
     output, so the work behind it runs once. Needs a checkpoint folder every
     executor can reach (see ``shared_root``).
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(df.sparkSession))
+    root = shared_root(df.sparkSession)
+    try:
+        sc = df.sparkSession.sparkContext
+    except Exception:  # a remote session checkpoints where its server is configured to
+        sc = None
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
