@@ -1,6 +1,8 @@
 """Streams: resuming after a stop, replay safety and agreement with the batch jobs."""
 
+import datetime
 import json
+import math
 import os
 import shutil
 import uuid
@@ -76,6 +78,15 @@ def approx_rows(rows):
     return [(ws, sym, None if p is None else round(p, 9), None if v is None else round(v, 9)) for ws, sym, p, v in rows]
 
 
+def close(a, b):
+    return (a is None and b is None) or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12))
+
+
+def assert_same_metrics(got, want):
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert all(close(g[2], w[2]) and close(g[3], w[3]) for g, w in zip(got, want))
+
+
 def test_resumed_stream_keeps_open_windows_and_offsets(spark, scratch):
     folder = os.path.join(scratch, "landing")
     land(spark, record_frame(spark, record_rows(BEFORE, 0)), folder, "a.parquet")
@@ -111,9 +122,7 @@ def test_stream_and_pending_windows_make_up_the_batch_metrics(spark, sf):
     pending = metric_rows(RJ.pending_windows(spark, sf))
     batch = metric_rows(RJ.trade_metrics(spark, sf))
     # The whole table arrives in one micro-batch, so no trade is behind the watermark when it is read.
-    assert approx_rows(sorted(stream + pending, key=lambda r: (r[0], r[1] is not None, r[1] or ""))) == approx_rows(
-        batch
-    )
+    assert_same_metrics(sorted(stream + pending, key=lambda r: (r[0], r[1] is not None, r[1] or "")), batch)
     assert not {(r[0], r[1]) for r in stream} & {(r[0], r[1]) for r in pending}
 
 
@@ -136,10 +145,37 @@ def test_ingest_stream_publishes_what_the_batch_producer_publishes(spark, sf):
     assert rows(ST.ingest_frames_stream(spark, sf)) == rows(FJ.ingest_frames(spark, sf))
 
 
-def test_stream_frame_outcomes_never_exceed_the_batch_report(spark, sf):
+def test_stream_frame_outcomes_are_the_closed_hours_of_the_batch_report(spark, sf):
     batch = {(r.hour, r.outcome): r.frames for r in FJ.frame_outcome_counts(spark, sf).collect()}
     stream = {(r.hour, r.outcome): r.frames for r in ST.stream_frame_outcomes(spark, sf).collect()}
-    assert stream and set(stream) <= set(batch)
-    assert all(stream[k] <= batch[k] for k in stream)
-    last_hour = max(h for h, _ in batch)
-    assert {k for k in batch if k[0] < last_hour} - set(stream) == set()
+    latest = spark.read.parquet(f"{sf}/feed_frames.parquet").agg(F.max("recv_at")).first()[0]
+    mark = latest - datetime.timedelta(minutes=5)
+    assert stream == {k: n for k, n in batch.items() if k[0] + datetime.timedelta(hours=1) <= mark}
+
+
+def test_frames_stream_and_batch_agree_on_closed_windows(spark, sf):
+    stream = metric_rows(ST.frames_to_metrics_stream(spark, sf))
+    batch = metric_rows(FJ.frames_to_metrics(spark, sf))
+    latest = FJ.admitted_trades(spark, sf).agg(F.max(F.unix_millis("timestamp"))).first()[0]
+    mark = latest - 600_000
+    assert_same_metrics(stream, [r for r in batch if r[0] + 60_000 <= mark])
+
+
+def test_producer_stream_publishes_the_same_records_over_several_batches(spark, sf, scratch):
+    frames = spark.read.parquet(f"{sf}/feed_frames.parquet")
+    folder = os.path.join(scratch, "landing")
+    thirds = frames.select(F.percentile("recv_id", [1 / 3, 2 / 3])).first()[0]
+    land(spark, frames.where(F.col("recv_id") < thirds[0]), folder, "a.parquet")
+    land(spark, frames.where((F.col("recv_id") >= thirds[0]) & (F.col("recv_id") < thirds[1])), folder, "b.parquet")
+    land(spark, frames.where(F.col("recv_id") >= thirds[1]), folder, "c.parquet")
+    stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    out = os.path.join(scratch, "topic")
+    writer = BatchTableWriter(out, os.path.join(scratch, "log"), split=ST._split_ingest, preview=False)
+    run_until_caught_up(ST.ingest_stream_df(stream), writer, os.path.join(scratch, "ckpt"), "ingest_split")
+    published = read_batches(spark, out, ST.PUBLISHED_SCHEMA)
+    assert len(os.listdir(out)) >= 3
+
+    def rows(df):
+        return sorted((r.recv_id, r.key, r.value) for r in df.select("recv_id", "key", "value").collect())
+
+    assert rows(published) == rows(FJ.ingest_frames(spark, sf))
