@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.blocks import in_blocks
 from tradewind.llm.corpus import documents, written
+from tradewind.llm.weak_labels import ABSTAIN, posteriors
 from tradewind.sources.tables import read_table
 
 # Short function words of English, French, German and Spanish; running text is full of them.
@@ -36,9 +37,6 @@ INSULTS = (
 )
 # The share from which a statistic votes "junk"; each looks for one kind of junk and abstains otherwise.
 JUNK_LIMITS = {"symbols": 0.02, "capitals": 0.2, "repeats": 0.1, "content": 0.97}
-ABSTAIN = -1
-# How often a voter is taken to be right before the votes are compared.
-FIRST_ACCURACY = 0.9
 # Expected number of documents that train the scorer.
 TRAINING_DOCUMENTS = 6_000
 FEATURES = 1 << 16
@@ -126,24 +124,6 @@ def examine(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 VOTERS = {"junk": slice(0, len(JUNK_LIMITS)), "toxic": slice(len(JUNK_LIMITS), None)}
 
 
-def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Probability of "yes" for each pattern of votes (1 yes, 0 no, -1 abstain), which ``counts`` documents have.
-
-    Expectation-maximisation: from the voters' accuracies follow the
-    probabilities, and from these, over all documents, the accuracies of the votes cast.
-    """
-    accuracy, prior = np.full(patterns.shape[1], FIRST_ACCURACY), 0.5
-    side = np.where(patterns == ABSTAIN, 0, 2 * patterns - 1)
-    for _ in range(rounds):
-        odds = np.log(prior / (1 - prior)) + side @ np.log(accuracy / (1 - accuracy))
-        yes = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-        right = np.where(side > 0, yes[:, None], 1 - yes[:, None]) * (side != 0) * counts[:, None]
-        accuracy = np.clip((right.sum(axis=0) + 9) / (((side != 0) * counts[:, None]).sum(axis=0) + 10), 0.51, 0.99)
-        cast = counts * (side != 0).any(axis=1)
-        prior = np.clip(((yes * cast).sum() + 1) / (cast.sum() + 2), 0.05, 0.5)
-    return yes
-
-
 def _train(rows: np.ndarray, features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Weights of a logistic scorer; the last one is the constant.
 
