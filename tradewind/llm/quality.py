@@ -230,6 +230,11 @@ def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     )
 
 
+def keep_accepted(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """``docs`` without the documents that the classifier rejects."""
+    return classify(docs, labels).where("accepted").select(docs.columns)
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Scores and decision for every document."""
     docs = documents(spark, base).select("doc_id", "text")
