@@ -34,11 +34,12 @@ from tradewind.llm.corpus import documents
 
 PASSAGE_BYTES = 50
 ANCHOR_BYTES = 16
-# Text that a task looks at together, and segment text that it gathers before it sends it.
-BLOCK_BYTES = 2_000_000
-SENT_BYTES = 48_000_000
+# Text that a task looks at together; anchors, and bytes of segments, that it gathers before it sends them.
+BLOCK_BYTES = 256_000
+SENT_ANCHORS = 1_000_000
+SENT_BYTES = 32_000_000
 # Corpus text per bucket, and the expected size of the document sample that gives the splitters.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 12_000_000
 SPLITTER_DOCUMENTS = 1_000
 NO_ID = -(2**63)
 
@@ -58,11 +59,11 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def _words(data: np.ndarray) -> np.ndarray:
-    """The 8 bytes from each position on as one number that sorts as they do."""
-    words = data.astype(np.uint64)
-    for step in (1, 2, 4):
-        words = words << np.uint64(8 * step) | _shifted(words, step)
+def _words(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The 8 bytes from each of the positions ``at`` on, as one number that sorts as they do."""
+    words = np.zeros(len(at), np.uint64)
+    for step in range(8):
+        words = words << np.uint64(8) | data[np.minimum(at + step, len(data) - 1)]
     return words
 
 
@@ -93,7 +94,7 @@ class Block:
         self.first, self.last = at[new], at[np.r_[new[1:], len(at)] - 1]
         self.anchor, self.doc = anchor[new], doc[self.first]
         self.hash = hashes[self.anchor]
-        self.lead = _words(data)[self.anchor]
+        self.lead = _words(data, self.anchor)
 
 
 def _blocks(batches: Iterator[pd.DataFrame], length: int) -> Iterator[tuple[Block, list]]:
@@ -124,14 +125,26 @@ def _by_document(ids: np.ndarray, values: np.ndarray) -> pd.DataFrame:
 def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """(id, found): for each document, the 32-bit hashes of its anchors that other documents have as well."""
 
+    def sent(held: list[Block]) -> pd.DataFrame:
+        hashes = np.concatenate([b.hash for b in held])
+        ids = np.concatenate([b.ids[b.doc] for b in held])
+        bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        ids, hashes = ids[order], hashes[order].astype(np.uint32)
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+        rows = [(n, ids[a:b].tobytes(), hashes[a:b].tobytes()) for n, a, b in zip(range(buckets), cuts, cuts[1:]) if a < b]
+        return pd.DataFrame(rows, columns=["bucket", "ids", "hashes"])
+
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[Block] = []
         for block, _ in _blocks(batches, length):
-            bucket = ((block.hash >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ids, hashes = block.ids[block.doc[order]], block.hash[order].astype(np.uint32)
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(b, ids[x:y].tobytes(), hashes[x:y].tobytes()) for b, x, y in zip(range(buckets), cuts, cuts[1:]) if x < y]
-            yield pd.DataFrame(rows, columns=["bucket", "ids", "hashes"])
+            block.text = b""
+            held.append(block)
+            if sum(len(b.hash) for b in held) >= SENT_ANCHORS:
+                yield sent(held)
+                held = []
+        if held:
+            yield sent(held)
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
@@ -143,8 +156,8 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         keep = np.repeat(several, np.diff(np.r_[cuts, len(ids)]))
         return _by_document(ids[keep], hashes[keep])
 
-    sent = texts.mapInPandas(anchors, "bucket long, ids binary, hashes binary")
-    return sent.groupBy("bucket").applyInPandas(shared, "id long, found binary")
+    found = texts.mapInPandas(anchors, "bucket long, ids binary, hashes binary")
+    return found.groupBy("bucket").applyInPandas(shared, "id long, found binary")
 
 
 def _removals(marked: DataFrame, length: int, splitters: np.ndarray) -> DataFrame:
@@ -153,6 +166,7 @@ def _removals(marked: DataFrame, length: int, splitters: np.ndarray) -> DataFram
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=3).compress
         sent: dict[int, list[tuple]] = {}
+        seen: dict[bytes, int] = {}
         size = 0
 
         def rows() -> pd.DataFrame:
@@ -173,14 +187,13 @@ def _removals(marked: DataFrame, length: int, splitters: np.ndarray) -> DataFram
             ids, starts = block.ids[block.doc[run]].tolist(), (block.first - block.starts[block.doc])[run].tolist()
             before = (block.anchor - block.first)[run].tolist()
             bucket = np.searchsorted(splitters, block.lead[run], side="right").tolist()
-            seen: dict[tuple, int] = {}
             gone_ids, gone = [], []
             text = block.text
             for i, s, o, b, x, y in zip(
                 ids, starts, before, bucket, block.first[run].tolist(), (block.last[run] + length).tolist(), strict=True
             ):
                 segment = text[x:y]
-                if seen.setdefault((o, segment), i) < i:
+                if seen.setdefault(segment, i) < i:
                     gone_ids.append(i)
                     gone.append((s, s + y - x))
                 else:
@@ -193,7 +206,7 @@ def _removals(marked: DataFrame, length: int, splitters: np.ndarray) -> DataFram
                 ]
             if size >= SENT_BYTES:
                 yield rows()
-                sent, size = {}, 0
+                sent, seen, size = {}, {}, 0
         if sent:
             yield rows()
 
@@ -209,7 +222,7 @@ def _removals(marked: DataFrame, length: int, splitters: np.ndarray) -> DataFram
     return sent.groupBy("bucket").applyInPandas(compared, "id long, found binary")
 
 
-def _equal_runs(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def _equal_runs(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A number for each suffix start, the same for those with the same first ``length`` bytes.
 
     Multikey quicksort with eight bytes as one character: suffixes are sorted by one
@@ -218,7 +231,7 @@ def _equal_runs(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
     group = np.zeros(len(starts), np.int64)
     tied = np.arange(len(starts))
     for depth in range(0, length, 8):
-        key = words[starts[tied] + depth]
+        key = _words(data, starts[tied] + depth)
         if length - depth < 8:
             key = key >> np.uint64(8 * (8 - length + depth))
         order = np.lexsort((key, group[tied]))
@@ -240,36 +253,43 @@ def _repeated(numbers: np.ndarray, text: bytes, length: int) -> pd.DataFrame:
     ids, starts, offsets, sizes = numbers.T
     ends = np.cumsum(sizes)
     first: dict[bytes, int] = {}
-    kind = np.array(
-        [first.setdefault(text[e - n : e], k) for k, (e, n) in enumerate(zip(ends.tolist(), sizes.tolist(), strict=True))]
-    )
-    least = ids.copy()
+    cuts = zip((ends - sizes).tolist(), ends.tolist(), strict=True)
+    kind = np.array([first.setdefault(text[a:b], k) for k, (a, b) in enumerate(cuts)])
+    least = np.full(len(kind), np.iinfo(np.int64).max)
     np.minimum.at(least, kind, ids)
-    kinds = np.flatnonzero(kind == np.arange(len(kind)))
-    # Passages of each distinct segment, and the smallest document that has them.
-    count = sizes[kinds] - length + 1
-    at = np.cumsum(count) - count
-    inner = np.arange(count.sum()) - np.repeat(at, count)
-    suffix = np.repeat((ends - sizes)[kinds], count) + inner
-    data = np.frombuffer(text, np.uint8)
-    run = _equal_runs(_words(data), suffix, length)
+    # Where an anchor has the same surroundings everywhere, its passages all belong to the smallest document.
+    data, kinds = np.frombuffer(text, np.uint8), np.flatnonzero(kind == np.arange(len(kind)))
+    anchor = (ends - sizes + offsets)[kinds]
+    key = _words(data, anchor) * np.uint64(0x9E3779B97F4A7C15) ^ _words(data, anchor + 8)
+    _, group, count = np.unique(key, return_inverse=True, return_counts=True)
+    varied = np.zeros(len(kind), bool)
+    varied[kinds] = count[group] > 1
+    whole = np.flatnonzero(~varied[kind] & (least[kind] < ids))
+    removed, spans = [ids[whole]], [np.stack([starts[whole], starts[whole] + sizes[whole]], axis=1)]
+
+    # The others are sorted passage by passage, each distinct segment once.
+    kinds = kinds[varied[kinds]]
+    size = sizes[kinds] - length + 1
+    at = np.cumsum(size) - size
+    suffix = np.repeat((ends - sizes)[kinds] - at, size) + np.arange(size.sum())
+    run = _equal_runs(data, suffix, length)
     smallest = np.full(len(suffix), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, run, np.repeat(least[kinds], count))
+    np.minimum.at(smallest, run, np.repeat(least[kinds], size))
     smallest = smallest[run]
-    # Back to all segments: the passages of each whose smallest document is another one.
-    place = np.empty(len(kind), np.int64)
+    place = np.zeros(len(kind), np.int64)
     place[kinds] = at
-    count = sizes - length + 1
-    inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    owner = np.repeat(np.arange(len(kind)), count)
-    gone = np.flatnonzero(smallest[place[kind][owner] + inner] < ids[owner])
-    if not len(gone):
-        return _by_document(np.empty(0, np.int64), np.empty((0, 2), np.int64))
-    new = np.r_[True, (gone[1:] != gone[:-1] + 1) | (owner[gone[1:]] != owner[gone[:-1]])]
-    a = gone[new]
-    b = gone[np.r_[np.flatnonzero(new)[1:], len(gone)] - 1]
-    spans = np.stack([starts[owner[a]] + inner[a], starts[owner[b]] + inner[b] + length], axis=1)
-    return _by_document(ids[owner[a]], spans)
+    mine = np.flatnonzero(varied[kind])
+    size = sizes[mine] - length + 1
+    at = np.cumsum(size) - size
+    inner = np.arange(size.sum()) - np.repeat(at, size)
+    owner = np.repeat(mine, size)
+    gone = np.flatnonzero(smallest[place[kind[owner]] + inner] < ids[owner])
+    if len(gone):
+        new = np.r_[True, (gone[1:] != gone[:-1] + 1) | (owner[gone[1:]] != owner[gone[:-1]])]
+        a, b = gone[new], gone[np.r_[np.flatnonzero(new)[1:], len(gone)] - 1]
+        removed.append(ids[owner[a]])
+        spans.append(np.stack([starts[owner[a]] + inner[a], starts[owner[a]] + inner[b] + length], axis=1))
+    return _by_document(np.concatenate(removed), np.concatenate(spans))
 
 
 def _sampled_splitters(texts: DataFrame, rows: int, length: int, buckets: int) -> np.ndarray:
