@@ -8,6 +8,7 @@ has, without encoding the prefix.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -22,6 +23,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++\z
 # A pretoken together with the white space before it. Such a unit starts where a
 # visible character ended, so what follows it never changes how it is split.
 UNIT = r"(?:\s*[^\S ])?'(?:s|t|re|ve|m|ll|d)|\s*+\p{L}++|\s*+\p{N}++|\s*+[^\s\p{L}\p{N}]++|\s++"
+# The same for ASCII texts, where the standard library's expressions are faster.
+ASCII_UNIT = re.compile(
+    r"(?:\s*[^\S ])?'(?:s|t|re|ve|m|ll|d)|\s*+[A-Za-z]++|\s*+[0-9]++|\s*+[^\sA-Za-z0-9]++|\s++", re.ASCII
+)
 CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
 # Distinct units whose counts a worker remembers at a time.
 REMEMBERED_UNITS = 400_000
@@ -150,11 +155,12 @@ class PrefixCounts(dict):
 
     def steps(self, text: str) -> np.ndarray:
         """By how much the token count changes with each character; sums of it are counts of prefixes."""
+        units = ASCII_UNIT if text.isascii() else self.units
         parts = self.special.split(text) if self.special else [text]
         found: list[bytes] = []
         for i, part in enumerate(parts):
             if i % 2 == 0:
-                found += map(self.__getitem__, self.units.findall(part))
+                found += map(self.__getitem__, units.findall(part))
             else:
                 found += self._special_steps(parts[i - 1], part, found)
         return np.frombuffer(b"".join(found), np.int8)
