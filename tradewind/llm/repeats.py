@@ -97,33 +97,40 @@ class Block:
         self.lead = _words(data, self.anchor)
 
 
-def _blocks(batches: Iterator[pd.DataFrame], length: int) -> Iterator[tuple[Block, list]]:
-    """Blocks of a task's documents, with the column ``marks`` where there is one."""
-    held: list[tuple] = []
+def _blocks(batches: Iterator[pd.DataFrame], length: int) -> Iterator[Block]:
+    """Blocks of a task's documents (id, data)."""
+    ids: list[int] = []
+    texts: list[bytes] = []
     size = 0
     for batch in batches:
-        marks = batch["marks"] if "marks" in batch else [None] * len(batch)
-        for row in zip(batch["id"].tolist(), batch["data"], marks, strict=True):
-            held.append(row)
-            size += len(row[1])
+        for doc_id, data in zip(batch["id"].tolist(), batch["data"], strict=True):
+            ids.append(doc_id)
+            texts.append(data)
+            size += len(data)
             if size >= BLOCK_BYTES:
-                yield Block([r[0] for r in held], [r[1] for r in held], length), [r[2] for r in held]
-                held, size = [], 0
-    if held:
-        yield Block([r[0] for r in held], [r[1] for r in held], length), [r[2] for r in held]
+                yield Block(ids, texts, length)
+                ids, texts, size = [], [], 0
+    if ids:
+        yield Block(ids, texts, length)
 
 
-def _by_document(ids: np.ndarray, values: np.ndarray) -> pd.DataFrame:
-    """One row per id with its rows of ``values`` as bytes."""
-    order = np.argsort(ids, kind="stable")
+def _by_part(ids: np.ndarray, values: np.ndarray, parts: int) -> pd.DataFrame:
+    """Ids with their ``values`` as bytes, one row for each part of the documents."""
+    part = ids % parts
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
     ids, values = ids[order], values[order]
-    cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.empty(0, int)
-    ends = np.r_[cuts[1:], len(ids)] if len(ids) else cuts
-    return pd.DataFrame({"id": ids[cuts], "found": [values[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)]})
+    rows = [(n, ids[a:b].tobytes(), values[a:b].tobytes()) for n, a, b in zip(range(parts), cuts, cuts[1:]) if a < b]
+    return pd.DataFrame(rows, columns=["part", "ids", "found"])
+
+
+def _joined(rows: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and values of rows made by ``_by_part``."""
+    return np.frombuffer(b"".join(rows["ids"]), np.int64), np.frombuffer(b"".join(rows["found"]), kind)
 
 
 def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(id, found): for each document, the 32-bit hashes of its anchors that other documents have as well."""
+    """(part, ids, found): 32-bit hashes of anchors that several documents have, each with the id of a document."""
 
     def sent(held: list[Block]) -> pd.DataFrame:
         hashes = np.concatenate([b.hash for b in held])
@@ -137,7 +144,7 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[Block] = []
-        for block, _ in _blocks(batches, length):
+        for block in _blocks(batches, length):
             block.text = b""
             held.append(block)
             if sum(len(b.hash) for b in held) >= SENT_ANCHORS:
@@ -154,43 +161,39 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         cuts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
         several = np.minimum.reduceat(ids, cuts) != np.maximum.reduceat(ids, cuts)
         keep = np.repeat(several, np.diff(np.r_[cuts, len(ids)]))
-        return _by_document(ids[keep], hashes[keep])
+        return _by_part(ids[keep], hashes[keep], buckets)
 
     found = texts.mapInPandas(anchors, "bucket long, ids binary, hashes binary")
-    return found.groupBy("bucket").applyInPandas(shared, "id long, found binary")
+    return found.groupBy("bucket").applyInPandas(shared, "part long, ids binary, found binary")
+
+
+def _key(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """An anchor of a document as one number."""
+    return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes * np.uint64(0xD6E8FEB86659FD93))
 
 
-def _removals(marked: DataFrame, length: int, splitters: np.ndarray) -> DataFrame:
-    """(id, found): for each document, pairs (start, end) of bytes to remove, unordered and overlapping."""
+def _removals(texts: DataFrame, shared: DataFrame, length: int, buckets: int, splitters: np.ndarray) -> DataFrame:
+    """(part, ids, found): pairs (start, end) of bytes to remove, unordered and overlapping, with their documents."""
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segments(docs: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         pack = zstandard.ZstdCompressor(level=3).compress
+        ids, hashes = _joined(marks, np.uint32)
+        wanted = np.sort(_key(ids, hashes.astype(np.uint64)))
         sent: dict[int, list[tuple]] = {}
         seen: dict[bytes, int] = {}
-        size = 0
-
-        def rows() -> pd.DataFrame:
-            out = []
-            for bucket, found in sent.items():
-                numbers = np.array([f[:4] for f in found], np.int64)
-                out.append((bucket, numbers.tobytes(), pack(b"".join(f[4] for f in found)), None, None))
-            return pd.DataFrame(out, columns=["bucket", "numbers", "text", "id", "found"])
-
-        for block, marks in _blocks(batches, length):
-            known = [np.frombuffer(b"".join(m), np.uint32).astype(np.uint64) for m in marks]
-            place = np.repeat(np.arange(len(known), dtype=np.uint64), [len(k) for k in known])
-            wanted = np.unique(place << np.uint64(32) | np.concatenate(known))
-            mine = block.doc.astype(np.uint64) << np.uint64(32) | block.hash & np.uint64(0xFFFFFFFF)
-            run = np.flatnonzero(np.isin(mine, wanted))
-            ids = block.ids[block.doc[run]]
-            run = run[np.argsort(ids, kind="stable")]
-            ids, starts = block.ids[block.doc[run]].tolist(), (block.first - block.starts[block.doc])[run].tolist()
-            before = (block.anchor - block.first)[run].tolist()
-            bucket = np.searchsorted(splitters, block.lead[run], side="right").tolist()
-            gone_ids, gone = [], []
-            text = block.text
+        gone_ids, gone = [], []
+        for block in _blocks(iter([docs.sort_values("id", kind="stable")]), length) if len(wanted) else ():
+            mine = _key(block.ids[block.doc], block.hash & np.uint64(0xFFFFFFFF))
+            run = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, mine), len(wanted) - 1)] == mine)
+            text, doc, first = block.text, block.doc[run], block.first[run]
             for i, s, o, b, x, y in zip(
-                ids, starts, before, bucket, block.first[run].tolist(), (block.last[run] + length).tolist(), strict=True
+                block.ids[doc].tolist(),
+                (first - block.starts[doc]).tolist(),
+                (block.anchor[run] - first).tolist(),
+                np.searchsorted(splitters, block.lead[run], side="right").tolist(),
+                first.tolist(),
+                (block.last[run] + length).tolist(),
+                strict=True,
             ):
                 segment = text[x:y]
                 if seen.setdefault(segment, i) < i:
@@ -198,28 +201,26 @@ def _removals(marked: DataFrame, length: int, splitters: np.ndarray) -> DataFram
                     gone.append((s, s + y - x))
                 else:
                     sent.setdefault(b, []).append((i, s, o, y - x, segment))
-                    size += y - x
-            if gone:
-                settled = _by_document(np.array(gone_ids, np.int64), np.array(gone, np.int64))
-                yield settled.assign(bucket=-1 - settled["id"] % 1024, numbers=None, text=None)[
-                    ["bucket", "numbers", "text", "id", "found"]
-                ]
-            if size >= SENT_BYTES:
-                yield rows()
-                sent, seen, size = {}, {}, 0
-        if sent:
-            yield rows()
+        rows = [
+            (b, np.array([f[:4] for f in found], np.int64).tobytes(), pack(b"".join(f[4] for f in found)))
+            for b, found in sent.items()
+        ]
+        settled = _by_part(np.array(gone_ids, np.int64), np.array(gone, np.int64).reshape(-1, 2), buckets)
+        return pd.concat(
+            [pd.DataFrame(rows, columns=["bucket", "numbers", "text"]), settled.assign(bucket=-1 - settled["part"])]
+        ).reindex(columns=["bucket", "numbers", "text", "part", "ids", "found"])
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows["numbers"].iloc[0] is None:
-            return rows[["id", "found"]]
+        if rows["bucket"].iloc[0] < 0:
+            return rows[["part", "ids", "found"]]
         unpack = zstandard.ZstdDecompressor().decompress
         numbers = np.concatenate([np.frombuffer(n, np.int64).reshape(-1, 4) for n in rows["numbers"]])
-        text = b"".join(map(unpack, rows["text"]))
-        return _repeated(numbers, text, length)
+        return _by_part(*_repeated(numbers, b"".join(map(unpack, rows["text"])), length), buckets)
 
-    sent = marked.mapInPandas(segments, "bucket long, numbers binary, text binary, id long, found binary")
-    return sent.groupBy("bucket").applyInPandas(compared, "id long, found binary")
+    sent = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(
+        segments, "bucket long, numbers binary, text binary, part long, ids binary, found binary"
+    )
+    return sent.groupBy("bucket").applyInPandas(compared, "part long, ids binary, found binary")
 
 
 def _equal_runs(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -248,8 +249,8 @@ def _equal_runs(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray
     return group
 
 
-def _repeated(numbers: np.ndarray, text: bytes, length: int) -> pd.DataFrame:
-    """Bytes to remove among segments; ``numbers`` has id, start, anchor offset and size of each."""
+def _repeated(numbers: np.ndarray, text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, and the (start, end) to remove, among segments; ``numbers`` has id, start, anchor offset and size of each."""
     ids, starts, offsets, sizes = numbers.T
     ends = np.cumsum(sizes)
     first: dict[bytes, int] = {}
@@ -289,14 +290,14 @@ def _repeated(numbers: np.ndarray, text: bytes, length: int) -> pd.DataFrame:
         a, b = gone[new], gone[np.r_[np.flatnonzero(new)[1:], len(gone)] - 1]
         removed.append(ids[owner[a]])
         spans.append(np.stack([starts[owner[a]] + inner[a], starts[owner[a]] + inner[b] + length], axis=1))
-    return _by_document(np.concatenate(removed), np.concatenate(spans))
+    return np.concatenate(removed), np.concatenate(spans)
 
 
 def _sampled_splitters(texts: DataFrame, rows: int, length: int, buckets: int) -> np.ndarray:
     """Leading anchor bytes that cut the corpus into about equal buckets, from a bounded sample of documents."""
 
     def leads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, _ in _blocks(batches, length):
+        for block in _blocks(batches, length):
             yield pd.DataFrame({"lead": [block.lead[::4].tobytes()]})
 
     sample = texts.sample(min(1.0, SPLITTER_DOCUMENTS / max(rows, 1)), seed=7)
@@ -304,10 +305,8 @@ def _sampled_splitters(texts: DataFrame, rows: int, length: int, buckets: int) -
     return found[np.arange(1, buckets) * len(found) // buckets] if len(found) else found
 
 
-def _cut(data: bytes, found: list[bytes] | None) -> tuple[int, int, str, bytes]:
-    """(removed bytes, maximal removed runs, digest of the rest, the rest)."""
-    spans = np.frombuffer(b"".join(found) if found is not None else b"", np.int64).reshape(-1, 2)
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+def _cut(data: bytes, spans: np.ndarray) -> tuple[int, int, int, str, bytes]:
+    """(bytes, removed bytes, maximal removed runs, digest of the rest, the rest); ``spans`` are sorted by start."""
     kept, at, removed, runs = [], 0, 0, 0
     for a, b in spans.tolist():
         if a > at or not runs:
@@ -319,7 +318,7 @@ def _cut(data: bytes, found: list[bytes] | None) -> tuple[int, int, str, bytes]:
             removed += b - at
             at = b
     rest = b"".join([*kept, data[at:]])
-    return removed, runs, hashlib.sha256(rest).hexdigest(), rest
+    return len(data), removed, runs, hashlib.sha256(rest).hexdigest(), rest
 
 
 def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -339,17 +338,19 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()
     buckets = 1 + size // BUCKET_BYTES
     splitters = _sampled_splitters(texts, rows, length, buckets)
-    shared = _shared_anchors(texts, length, buckets).groupBy("id").agg(F.collect_list("found").alias("marks"))
-    removals = _removals(texts.join(shared, "id"), length, splitters)
-    spans = removals.groupBy("id").agg(F.collect_list("found").alias("spans"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = [_cut(d, s) for d, s in zip(batch["data"], batch["spans"], strict=True)]
-            result = pd.DataFrame(out, columns=["n_removed", "n_spans", "kept_sha256", "kept"])
-            yield result.assign(id=batch["id"], n_bytes=[len(d) for d in batch["data"]])
-
-    done = texts.join(spans, "id", "left").mapInPandas(
+    parted = texts.withColumn("part", F.pmod("id", F.lit(buckets)))
+    removals = _removals(parted, _shared_anchors(texts, length, buckets), length, buckets, splitters)
+
+    def cut(docs: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        ids, spans = _joined(found, np.int64)
+        spans = spans.reshape(-1, 2)
+        order = np.lexsort((spans[:, 0], ids))
+        ids, spans, mine = ids[order], spans[order], docs["id"].to_numpy()
+        first, last = np.searchsorted(ids, mine), np.searchsorted(ids, mine, side="right")
+        rows = [(i, *_cut(data, spans[a:b])) for i, data, a, b in zip(mine, docs["data"], first, last, strict=True)]
+        return pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+    done = parted.groupBy("part").cogroup(removals.groupBy("part")).applyInPandas(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
     doc_id = F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id")
