@@ -28,8 +28,9 @@ ASCII_UNIT = re.compile(
     r"(?:\s*[^\S ])?'(?:s|t|re|ve|m|ll|d)|\s*+[A-Za-z]++|\s*+[0-9]++|\s*+[^\sA-Za-z0-9]++|\s++", re.ASCII
 )
 CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
-# Distinct units whose counts a worker remembers at a time.
-REMEMBERED_UNITS = 400_000
+# Distinct units, and beginnings of pretokens, whose counts a worker remembers at a time.
+REMEMBERED_UNITS = 600_000
+REMEMBERED_PREFIXES = 2_000_000
 # Longer pieces than this are counted anew each time.
 REMEMBERED_BYTES = 64
 
@@ -109,7 +110,7 @@ class PrefixCounts(dict):
             known, prefix = {}, range(size + 1)
         else:
             prefix = [data[:end] for end in range(size + 1)]
-            if len(known) > 2 * REMEMBERED_UNITS:
+            if len(known) > REMEMBERED_PREFIXES:
                 known.clear()
         states = [(0, -1)]
         for end in range(1, size + 1):
