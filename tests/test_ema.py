@@ -38,12 +38,14 @@ def test_price_ema_equals_the_full_recurrence(spark, sf):
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-12) for k in want)
 
 
-def test_long_series_beyond_the_lookback(spark):
+def test_long_series_over_several_chunks(spark):
     # Made-up series of 1,000 windows swinging over twelve orders of magnitude.
     rows = [("X:AAA", i * 60, 1e6 if i % 7 == 0 else 1e-6 * (i % 13 + 1)) for i in range(1000)]
     df = spark.createDataFrame(rows, "symbol STRING, s BIGINT, avg_price DOUBLE").select(
         "symbol", F.timestamp_seconds("s").alias("window_start"), "avg_price"
     )
-    got = [r.ema for r in price_ema(df).orderBy("window_start").collect()]
-    want = full_recurrence([p for _, _, p in rows])
-    assert all(math.isclose(g, w, rel_tol=1e-9) for g, w in zip(got, want))
+    for alpha in (0.2, 0.01, 0.9, 1.0):
+        got = [r.ema for r in price_ema(df, alpha).orderBy("window_start").collect()]
+        want = full_recurrence([p for _, _, p in rows], alpha)
+        assert len(got) == len(want)
+        assert all(math.isclose(g, w, rel_tol=1e-9) for g, w in zip(got, want))

@@ -20,10 +20,14 @@ def replay(trades):
     for _key, event, arrival in trades:
         b = arrival // SECOND_US
         batch_max[b] = max(batch_max.get(b, event), event)
-    mark, seen = {}, None
-    for b in sorted(batch_max):
+    # A batch filters by the watermark that the one before it ran with.
+    mark, seen, order = {}, None, sorted(batch_max)
+    at = 0
+    for b in order:
+        while order[at] <= b - 2:
+            seen = batch_max[order[at]] if seen is None else max(seen, batch_max[order[at]])
+            at += 1
         mark[b] = None if seen is None else seen - DELAY_US
-        seen = batch_max[b] if seen is None else max(seen, batch_max[b])
     dropped = {}
     for key, event, arrival in trades:
         wm = mark[arrival // SECOND_US]
@@ -55,7 +59,8 @@ def test_a_far_future_trade_makes_later_trades_late(spark):
     rows = [
         (1, "2025-03-03 00:00:10", "2025-03-03 00:00:00.5"),
         (2, "2026-03-03 00:00:00", "2025-03-03 00:00:01.5"),
-        (3, "2025-03-03 00:00:20", "2025-03-03 00:00:02.5"),
+        (3, "2025-03-03 00:00:20", "2025-03-03 00:00:03.5"),
+        (5, "2025-03-03 00:00:40", "2025-03-03 00:00:02.5"),
         (4, "2025-03-03 00:00:30", "2025-03-03 00:00:01.7"),
     ]
     df = spark.createDataFrame(rows, "id INT, t STRING, a STRING").select(

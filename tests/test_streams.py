@@ -170,7 +170,8 @@ def test_producer_stream_publishes_the_same_records_over_several_batches(spark,
     land(spark, frames.where(F.col("recv_id") >= thirds[1]), folder, "c.parquet")
     stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", "1").parquet(folder)
     out = os.path.join(scratch, "topic")
-    writer = BatchTableWriter(out, os.path.join(scratch, "log"), split=ST._split_ingest, preview=False)
+    tables = BatchTableWriter(out, os.path.join(scratch, "log"), split=ST._split_ingest, preview=False)
+    writer = ST.IngestWriter(tables, os.path.join(scratch, "index"))
     run_until_caught_up(ST.ingest_stream_df(stream), writer, os.path.join(scratch, "ckpt"), "ingest_split")
     published = read_batches(spark, out, ST.PUBLISHED_SCHEMA)
     assert len(os.listdir(out)) >= 3

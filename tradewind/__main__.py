@@ -2,6 +2,12 @@
 
     python -m tradewind trade_metrics /data/feed /data/out/trade_metrics
 
+Jobs take their settings by name, such as window length, watermark delay, time
+stamp, checkpoint and output folders:
+
+    python -m tradewind trade_metrics /data/feed /data/out/five --set length="5 minutes"
+    python -m tradewind ingest_frames_stream /data/feed /data/out/topic --set checkpoint=/data/ckpt --set output=/data/topic
+
 The session comes from the environment (``spark-submit`` settings or a local
 default); set ``spark.checkpoint.dir`` to shared storage on a cluster.
 """
@@ -9,6 +15,9 @@ default); set ``spark.checkpoint.dir`` to shared storage on a cluster.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -26,25 +35,44 @@ JOBS = {
                    "field_quality_report", "land_trades_by_day", "symbol_activity", "window_metrics_multi",
                    "sliding_window_metrics", "price_ema_job", "pending_windows", "late_trade_drops",
                    "lateness_histogram", "preview_batch", "approx_symbols_per_hour", "conform_metrics",
-                   "watchlist_metrics", "upsert_metrics_store", "reconcile_store")),
+                   "watchlist_metrics", "upsert_metrics_store", "reconcile_store", "symbol_volume_leaders",
+                   "trade_candles", "lost_records")),
         (store, ("write_metrics_by_day", "symbol_window_lookup", "compact_stored_metrics", "stored_replays",
                  "latest_stored_metrics", "stored_window_lengths", "export_metrics_jdbc")),
         (streams, ("trade_metrics_stream", "metrics_to_store", "frames_to_metrics_stream", "stream_frame_outcomes",
-                   "ingest_frames_stream")),
+                   "ingest_frames_stream", "stream_decode_failures")),
     )
     for attr in names
     for name in (attr.removesuffix("_job"),)
 }
 
 
+def settings(job, given: list[str]) -> dict:
+    """``name=value`` settings as keyword arguments of ``job``; numbers and times take the type of the default."""
+    known, out = inspect.signature(job).parameters, {}
+    for setting in given:
+        name, sign, value = setting.partition("=")
+        if not sign or name not in list(known)[2:]:
+            raise SystemExit(f"unknown setting {setting!r}; the job has {', '.join(list(known)[2:]) or 'none'}")
+        default = known[name].default
+        if isinstance(default, dt.datetime):
+            out[name] = dt.datetime.fromisoformat(value)
+        else:
+            is_text = isinstance(default, str) or "str" in str(known[name].annotation)
+            out[name] = value if is_text else json.loads(value)
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tradewind", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("base", help="folder holding <table>.parquet for each feed table")
     parser.add_argument("output", help="folder to write the job's result to (replaced)")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     args = parser.parse_args(argv)
+    chosen = settings(JOBS[args.job], args.set)
     spark = SparkSession.builder.appName(f"tradewind-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
-    JOBS[args.job](spark, args.base).write.mode("overwrite").parquet(args.output)
+    JOBS[args.job](spark, args.base, **chosen).write.mode("overwrite").parquet(args.output)
     return 0
 
 

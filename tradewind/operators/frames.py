@@ -122,7 +122,7 @@ def frame_trades(classified: DataFrame, keep: tuple[str, ...] = ("recv_id",)) ->
 
 def trade_count(classified: DataFrame) -> Column:
     """Number of elements in an admitted frame's ``data`` (0 when absent)."""
-    return F.coalesce(F.size(F.col("data")), F.lit(0))
+    return F.when(F.col("data").isNotNull(), F.size("data")).otherwise(F.lit(0))
 
 
 def utf8_length(text: Column) -> Column:

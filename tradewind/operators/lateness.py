@@ -1,11 +1,14 @@
 """How late trades reach the topic, and which of them an append-mode stream drops.
 
 An append-mode windowed aggregation keeps a watermark: the latest trade time
-seen in earlier micro-batches minus the delay. A trade whose window has
-already ended at that watermark is dropped without a trace. Here arrival is
-the record's create time, grouped into micro-batches of ``trigger_seconds``;
-the watermark of each batch is a running maximum over the batches before it,
-computed from per-batch summaries (see ``sequence.running_max_before``).
+seen minus the delay. A micro-batch filters its input by the watermark that the
+batch before it ran with, so a trade in the very batch that closes its
+window still counts. A trade whose window has ended at that watermark is
+dropped without a trace. Here arrival is the record's create time, grouped into
+time slots of ``trigger_seconds``, one per trigger. A slot without records lets the
+watermark catch up. So a trade meets the latest trade time up to two slots
+before its own, a running maximum over per-slot summaries
+(see ``sequence.running_max_before``).
 """
 
 from __future__ import annotations
@@ -49,7 +52,11 @@ def late_drops(
     batch = F.floor(F.unix_micros(F.col(arrival_col)) / F.lit(trigger_seconds * MICROS)).cast("long")
     timed = timed.withColumn("_batch", batch).withColumn("_event_us", F.unix_micros("timestamp"))
     per_batch = timed.groupBy("_batch").agg(F.max("_event_us").alias("_max_us"))
-    marks = running_max_before(per_batch, "_batch", "_max_us", "_seen_us").select(
+    # What a slot has seen counts from the second slot after it on.
+    shifted = per_batch.select((F.col("_batch") + 1).alias("_batch"), "_max_us")
+    asked = per_batch.select("_batch", F.lit(None).cast("long").alias("_max_us"))
+    visible = shifted.unionByName(asked).groupBy("_batch").agg(F.max("_max_us").alias("_max_us"))
+    marks = running_max_before(visible, "_batch", "_max_us", "_seen_us").select(
         "_batch", (F.col("_seen_us") - F.lit(delay_seconds * MICROS)).alias("_wm_us")
     )
     span = F.lit(length_seconds * MICROS)

@@ -9,6 +9,8 @@ map-side to one row per window and partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,12 @@ def tumbling_window(time_col: str, length: str, slide: str | None = None):
 
 def aggregate_windows(trades: DataFrame, length: str, slide: str | None = None, time_col: str = "timestamp") -> DataFrame:
     """``window`` struct, ``symbol`` and the two measures, one row per window and symbol."""
-    return trades.groupBy(tumbling_window(time_col, length, slide).alias("window"), F.col("symbol")).agg(
+    return measure_windows(trades.withColumn("window", tumbling_window(time_col, length, slide)))
+
+
+def measure_windows(windowed: DataFrame) -> DataFrame:
+    """The two measures per ``window`` and symbol of trades that carry their window already."""
+    return windowed.groupBy("window", "symbol").agg(
         F.avg("price").alias("avg_price"),
         F.sum("volume").alias("total_volume"),
     )
@@ -73,27 +80,38 @@ def multi_window_metrics(trades: DataFrame, lengths_seconds: tuple[int, ...] = (
     )
 
 
-# The weight of a value k rows back in the moving average is 0.8**k; past 300
-# rows it is below 1e-29, far under double precision relative to the series.
-EMA_LOOKBACK = 300
+# Weights within one chunk of a moving average span at most this power of e, far inside a double's range.
+EMA_SPAN = 230.0
 
 
-def price_ema(metrics: DataFrame, alpha: float = 0.2, lookback: int = EMA_LOOKBACK) -> DataFrame:
+def price_ema(metrics: DataFrame, alpha: float = 0.2) -> DataFrame:
     """Exponential moving average of each symbol's window ``avg_price`` series.
 
     ``ema[0] = x[0]`` and ``ema[n] = alpha * x[n] + (1 - alpha) * ema[n-1]`` over
     the rows with a price, in ``window_start`` order; missing windows are
-    skipped. Each row folds the recurrence over its last ``lookback`` values,
-    seeded with the oldest one (or the series start), inside the JVM. Older
-    values weigh less than double precision can show, so the result equals
-    the full recurrence, and no row needs its whole history in memory.
+    skipped. The series is cut into chunks. Within a chunk the recurrence is a
+    running sum of ``x[i] * (1 - alpha) ** -i``; a chunk is so long that only the
+    average at the end of the one before it still shows, and that is carried over.
     """
+    if not 0 < alpha <= 1:
+        raise ValueError("alpha must be over 0 and at most 1")
     series = metrics.where(F.col("avg_price").isNotNull()).select("symbol", "window_start", "avg_price")
-    w = Window.partitionBy("symbol").orderBy("window_start")
-    recent = F.collect_list("avg_price").over(w.rowsBetween(-lookback, Window.currentRow))
-    fold = F.aggregate(
-        F.slice(F.col("_recent"), 2, lookback + 1),
-        F.element_at(F.col("_recent"), 1),
-        lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc,
+    if alpha == 1:
+        return series.withColumn("ema", F.col("avg_price"))
+    keep = 1.0 - alpha
+    size = max(1, int(EMA_SPAN / -math.log(keep)))
+    ordered = Window.partitionBy("symbol").orderBy("window_start")
+    row = F.row_number().over(ordered) - 1
+    placed = series.withColumn("_row", row).select(
+        "*", F.floor(F.col("_row") / size).alias("_chunk"), (F.col("_row") % size).alias("_at")
+    )
+    weight = F.when(F.col("_row") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
+    so_far = Window.partitionBy("symbol", "_chunk").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    summed = F.sum(weight * F.col("avg_price") * F.pow(F.lit(keep), -F.col("_at"))).over(so_far)
+    local = placed.withColumn("_local", summed * F.pow(F.lit(keep), F.col("_at")))
+    ends = local.where(F.col("_at") == size - 1).select(
+        F.col("symbol").alias("_symbol"), (F.col("_chunk") + 1).alias("_next"), F.col("_local").alias("_carried")
     )
-    return series.withColumn("_recent", recent).select("symbol", "window_start", "avg_price", fold.alias("ema"))
+    same = F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("_chunk") == F.col("_next"))
+    carried = F.coalesce("_carried", F.lit(0.0)) * F.pow(F.lit(keep), F.col("_at") + 1)
+    return local.join(ends, same, "left").select("symbol", "window_start", "avg_price", (F.col("_local") + carried).alias("ema"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind import session as S
@@ -24,7 +24,7 @@ from tradewind.operators.trades import trade_symbol
 from tradewind.plans.feed import watchlist_symbols
 from tradewind.plans.store import COMPACT_STORED_METRICS_SQL
 from tradewind.sources import sinks
-from tradewind.sources.tables import RECORDS, STORED, read_table, spread
+from tradewind.sources.tables import ARCHIVED, RECORDS, STORED, read_table, spread
 
 WINDOW = "1 minute"
 WATERMARK_DELAY_SECONDS = 600
@@ -669,3 +669,105 @@ def reconcile_store(
         "computed_total_volume",
         status.alias("status"),
     )
+
+
+LEADERS = 10
+
+SYMBOL_VOLUME_LEADERS_SQL = f"""
+WITH trades AS ({TOPIC_TRADES_SQL}), totals AS (
+    SELECT date_trunc('hour', timestamp) AS hour, symbol, sum(volume) AS total_volume
+    FROM trades WHERE timestamp IS NOT NULL AND symbol IS NOT NULL AND volume IS NOT NULL GROUP BY ALL
+)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY total_volume DESC, encode(symbol)) AS INTEGER) AS rank,
+       symbol, total_volume
+FROM totals QUALIFY rank <= {LEADERS}
+"""
+
+
+def symbol_volume_leaders(spark: SparkSession, base: str, leaders: int = LEADERS) -> DataFrame:
+    """The symbols with the greatest traded volume in each UTC hour, ranked.
+
+    Trades are summed per hour and symbol first, so the ranking orders one row per symbol.
+    """
+    trades = topic_trades(spark, base).where("timestamp IS NOT NULL AND symbol IS NOT NULL AND volume IS NOT NULL")
+    totals = trades.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "symbol").agg(F.sum("volume").alias("total_volume"))
+    order = Window.partitionBy("hour").orderBy(F.desc("total_volume"), F.col("symbol").cast("binary"))
+    ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
+    return ranked.select("hour", "rank", "symbol", "total_volume")
+
+
+TRADE_CANDLES_SQL = f"""
+WITH trades AS ({TOPIC_TRADES_SQL})
+SELECT time_bucket(INTERVAL 1 MINUTE, timestamp) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, timestamp) + INTERVAL 1 MINUTE AS window_end, symbol,
+       first(price ORDER BY timestamp, partition, "offset", pos) FILTER (price IS NOT NULL) AS open,
+       max(price) AS high, min(price) AS low,
+       last(price ORDER BY timestamp, partition, "offset", pos) FILTER (price IS NOT NULL) AS close,
+       sum(volume) AS total_volume
+FROM trades WHERE timestamp IS NOT NULL GROUP BY ALL HAVING count(price) > 0
+"""
+
+
+def trade_candles(spark: SparkSession, base: str, length: str = WINDOW) -> DataFrame:
+    """Open, high, low and close price with the volume of every symbol and window that has a priced trade.
+
+    Trades at the same instant are ordered by topic, partition, offset and position. All measures are
+    partial aggregates, so no window's trades are sorted or gathered.
+    """
+    trades = topic_trades(spark, base, "topic", "partition", "offset").where("timestamp IS NOT NULL")
+    order = F.when(F.col("price").isNotNull(), F.struct("timestamp", "topic", "partition", "offset", "pos"))
+    candles = trades.groupBy(F.window("timestamp", length).alias("window"), "symbol").agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("volume").alias("total_volume"),
+    )
+    return candles.where("open IS NOT NULL").select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "symbol", "open", "high", "low", "close", "total_volume",
+    )
+
+
+LOST_RECORDS_SQL = """
+WITH kept AS (
+    SELECT topic, partition, "offset", min(timestamp) AS seen FROM archived_records GROUP BY ALL
+), paired AS (
+    SELECT topic, partition, "offset" AS here, seen,
+           lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS there,
+           lead(seen) OVER (PARTITION BY topic, partition ORDER BY "offset") AS next_seen
+    FROM kept
+)
+SELECT topic, partition, here + 1 AS first_offset, there - 1 AS last_offset, there - here - 1 AS records,
+       seen AS before_at, next_seen AS after_at
+FROM paired WHERE there > here + 1
+"""
+
+# Offsets that one task orders at a time.
+OFFSETS_PER_RANGE = 1_000_000
+
+
+def lost_records(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of offsets missing between the archived records of each topic partition.
+
+    Offsets are ordered within ranges of a million, so a heavy partition is spread over tasks.
+    The first and last record of each range then close the gaps between ranges.
+    """
+    archived = read_table(spark, base, ARCHIVED).groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("at"))
+    ranged = archived.withColumn("range", F.floor(F.col("offset") / OFFSETS_PER_RANGE))
+    here = F.struct("offset", "at")
+    within = Window.partitionBy("topic", "partition", "range").orderBy("offset")
+    inner = ranged.select("topic", "partition", here.alias("a"), F.lead(here).over(within).alias("b"))
+    ends = ranged.groupBy("topic", "partition", "range").agg(F.min(here).alias("first"), F.max(here).alias("last"))
+    across = Window.partitionBy("topic", "partition").orderBy("range")
+    outer = ends.select("topic", "partition", F.col("last").alias("a"), F.lead("first").over(across).alias("b"))
+    gaps = inner.unionByName(outer).where(F.col("b.offset") > F.col("a.offset") + 1)
+    return gaps.select(
+        "topic",
+        "partition",
+        (F.col("a.offset") + 1).alias("first_offset"),
+        (F.col("b.offset") - 1).alias("last_offset"),
+        (F.col("b.offset") - F.col("a.offset") - 1).alias("records"),
+        F.col("a.at").alias("before_at"),
+        F.col("b.at").alias("after_at"),
+    )

@@ -20,18 +20,14 @@ from tradewind.operators import conform as C
 from tradewind.operators import frames as FR
 from tradewind.operators import records as R
 from tradewind.operators.ingest import publish_or_log
-from tradewind.operators.metrics import aggregate_windows, flatten_windows
+from tradewind.operators.metrics import flatten_windows, measure_windows, tumbling_window
 from tradewind.sources.tables import FRAMES, RECORDS, stream_table
-from tradewind.streaming.batches import BatchTableWriter, read_batches, run_until_caught_up
+from tradewind.streaming.batches import BatchTableWriter, batch_folder, read_batches, run_until_caught_up
 from tradewind.streaming.windows import finalized_windows
 
 WINDOW = "1 minute"
 TRADE_DELAY = "10 minutes"
 RECEIPT_DELAY = "5 minutes"
-# Landing copies of a frame are recognised while they arrive within this
-# receipt-time delay of each other; a frame landing later than this behind
-# the newest one is counted by Spark as dropped by the watermark.
-INGEST_DEDUP_DELAY = "1 hour"
 RUN_AT = dt.datetime(2025, 3, 6, 0, 0, 0)
 METRICS_ORDER = ("window_start", "symbol")
 # Row identities that spread a narrow file stream over all cores.
@@ -55,40 +51,63 @@ def trade_metrics_stream_df(records: DataFrame, length: str = WINDOW, delay: str
 def frames_to_metrics_stream_df(frames: DataFrame, length: str = WINDOW, delay: str = TRADE_DELAY) -> DataFrame:
     """Finalized window metrics of a landed-frame stream, landing copies counted once.
 
-    Copies are dropped per trade on (recv_id, pos, timestamp) under the same
-    event-time watermark as the aggregate, so the dedup state is evicted as
-    windows close and the query keeps a single watermark.
+    Copies are dropped per trade on (recv_id, pos, window) under the same
+    event-time watermark as the aggregate. A late trade thus counts as long as
+    its window is open, and the dedup state is evicted as windows close.
     """
     classified = FR.classify_frames(frames.select("recv_id", "raw"))
     trades = FR.frame_trades(classified, ("recv_id",)).where(F.col("timestamp").isNotNull())
-    watermarked = trades.withWatermark("timestamp", delay)
-    unique = watermarked.dropDuplicates(["recv_id", "pos", "timestamp"])
-    return flatten_windows(aggregate_windows(unique, length))
+    windowed = trades.withWatermark("timestamp", delay).withColumn("window", tumbling_window("timestamp", length))
+    return flatten_windows(measure_windows(windowed.dropDuplicates(["recv_id", "pos", "window"])))
 
 
 def frame_outcomes_stream_df(frames: DataFrame, delay: str = RECEIPT_DELAY) -> DataFrame:
     """Hourly frame outcome counts of a frame stream, each hour emitted once the receipt-time watermark closes it.
 
     Frames are classified map-side and only (recv_id, recv_at, outcome) is
-    shuffled; copies are recognised by (recv_id, recv_at), which the
-    watermark evicts.
+    shuffled; copies are recognised by (recv_id, hour), so a late frame counts
+    as long as its hour is open.
     """
     classified = FR.classify_frames(frames.select("recv_id", "recv_at", "raw"))
     narrow = classified.select("recv_id", "recv_at", "outcome").withWatermark("recv_at", delay)
-    unique = narrow.dropDuplicates(["recv_id", "recv_at"])
-    counts = unique.groupBy(F.window("recv_at", "1 hour").alias("w"), "outcome").agg(F.count(F.lit(1)).alias("frames"))
+    unique = narrow.withColumn("w", F.window("recv_at", "1 hour")).dropDuplicates(["recv_id", "w"])
+    counts = unique.groupBy("w", "outcome").agg(F.count(F.lit(1)).alias("frames"))
     return counts.select(F.col("w.start").alias("hour"), "outcome", "frames")
 
 
-def ingest_stream_df(frames: DataFrame, now: dt.datetime = RUN_AT, dedup_delay: str = INGEST_DEDUP_DELAY) -> DataFrame:
-    """Admitted frames as encoded records and rejected frames with their reason, landing copies once.
+def ingest_stream_df(frames: DataFrame, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Admitted frames as encoded records and rejected frames with their reason, landing copies included.
 
-    Heartbeats and ignored frames are dropped and frames are encoded before
-    the dedup shuffle, so only what is published or logged moves.
+    No frame is too late: ``IngestWriter`` drops the copies when it publishes.
     """
     classified = FR.classify_frames(frames.select("recv_id", "recv_at", "raw"))
-    encoded = publish_or_log(classified, now, ("recv_id", "recv_at"))
-    return encoded.withWatermark("recv_at", dedup_delay).dropDuplicatesWithinWatermark(["recv_id"])
+    return publish_or_log(classified, now, ("recv_id", "recv_at"))
+
+
+class IngestWriter:
+    """Publishes each frame once, however late it or a copy of it lands.
+
+    Copies share their receipt time. So every batch also writes the ids that it
+    handled to an index by receipt day, and looks up only the days that its own
+    frames fall on. A replayed batch ignores its own earlier entries.
+    """
+
+    def __init__(self, writer: BatchTableWriter, index: str) -> None:
+        self.writer = writer
+        self.index = index
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        frames = batch.withColumn("day", F.coalesce(F.to_date("recv_at"), F.lit(dt.date(1970, 1, 1))))
+        frames = frames.dropDuplicates(["recv_id"]).persist()
+        try:
+            days = [row["day"] for row in frames.select("day").distinct().collect()]
+            handled = read_batches(batch.sparkSession, self.index, "recv_id BIGINT, day DATE", before=batch_id)
+            fresh = frames.join(handled.where(F.col("day").isin(days)), ["day", "recv_id"], "left_anti")
+            entries = fresh.select("recv_id", "day").write.mode("overwrite")
+            entries.partitionBy("day").parquet(batch_folder(self.index, batch_id))
+            self.writer(fresh.drop("day"), batch_id)
+        finally:
+            frames.unpersist()
 
 
 # Jobs over the tables in ``base``.
@@ -103,15 +122,21 @@ REJECTS_SCHEMA = ("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, symbol
 )
 OUTCOMES_SCHEMA = ("hour TIMESTAMP, outcome STRING, frames BIGINT")
 PUBLISHED_SCHEMA = ("recv_id BIGINT, key BINARY, value BINARY")
+FAILURES_SCHEMA = "partition INT, offset BIGINT, reason STRING"
 REJECTED_LOG_SCHEMA = ("recv_id BIGINT, reason STRING")
 
 
 def trade_metrics_stream(
-    spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None
+    spark: SparkSession,
+    base: str,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    length: str = WINDOW,
+    delay: str = TRADE_DELAY,
 ) -> DataFrame:
     """The flagship as an append-mode stream over the topic's records; returns what the sink holds."""
     checkpoint, output = _folders(spark, "trade_metrics_stream", checkpoint, output)
-    df = trade_metrics_stream_df(stream_table(spark, base, RECORDS, spread_keys=RECORD_KEYS))
+    df = trade_metrics_stream_df(stream_table(spark, base, RECORDS, spread_keys=RECORD_KEYS), length, delay)
     run_until_caught_up(df, BatchTableWriter(output, order=METRICS_ORDER), checkpoint, "trade_metrics_stream")
     return read_batches(spark, output, METRICS_SCHEMA)
 
@@ -179,7 +204,22 @@ def ingest_frames_stream(
     """
     checkpoint, output = _folders(spark, "ingest_frames_stream", checkpoint, output)
     rejected_log = rejected_log or output.rstrip("/") + "_rejected"
-    writer = BatchTableWriter(output, rejected_log, split=_split_ingest, preview=False)
+    tables = BatchTableWriter(output, rejected_log, split=_split_ingest, preview=False)
+    writer = IngestWriter(tables, output.rstrip("/") + "_index")
     df = ingest_stream_df(stream_table(spark, base, FRAMES, max_files_per_trigger, FRAME_KEYS), now)
     run_until_caught_up(df, writer, checkpoint, "ingest_frames_stream")
     return read_batches(spark, output, PUBLISHED_SCHEMA)
+
+
+def stream_decode_failures(
+    spark: SparkSession, base: str, checkpoint: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Records that yield no trade, with the reason, written out while the consumer runs.
+
+    Every record is judged by itself, so the stream keeps no state and none comes too late.
+    """
+    checkpoint, output = _folders(spark, "stream_decode_failures", checkpoint, output)
+    stream = stream_table(spark, base, RECORDS, spread_keys=RECORD_KEYS).select("partition", "offset", "value")
+    writer = BatchTableWriter(output, preview=False)
+    run_until_caught_up(R.decode_failures(stream), writer, checkpoint, "stream_decode_failures")
+    return read_batches(spark, output, FAILURES_SCHEMA)

@@ -6,14 +6,19 @@ on both. Filters and projections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 FRAMES = "feed_frames"
 RECORDS = "topic_records"
+ARCHIVED = "archived_records"
 SESSIONS = "feed_sessions"
 STORED = "stock_metrics"
 WATCHLIST = "watchlist"
 
+# Up to so many partitions, a scan is spread over more cores; a larger one isn't worth a shuffle of its payload.
+NARROW_PARTITIONS = 8
+
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
@@ -27,7 +32,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` hash-partitioned on ``keys`` over every core when its scan yields fewer partitions than cores.
+    """``df`` hash-partitioned on ``keys`` over every core when its scan yields only a few partitions.
 
     A feed table landed as one large file reads as a handful of tasks, and the
     per-row JSON work after the scan would run on those few cores. A scan of
@@ -41,16 +46,17 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def narrow_scan(df: DataFrame) -> int | None:
-    """The core count when ``df`` reads as fewer partitions than cores, else None.
+    """The core count when ``df`` reads as at most ``NARROW_PARTITIONS`` partitions and fewer than cores, else None.
 
     None also when the count cannot be known here, as under Spark Connect,
     which has no RDD view; the scan is then left as it is.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        return cores if df.rdd.getNumPartitions() < cores else None
-    except Exception:  # no RDD view of the plan in this session
+        partitions = df.rdd.getNumPartitions()
+    except (PySparkAttributeError, PySparkNotImplementedError):  # no RDD view of the plan in this session
         return None
+    return cores if partitions < cores and partitions <= NARROW_PARTITIONS else None
 
 
 def stream_table(
@@ -60,19 +66,23 @@ def stream_table(
     max_files_per_trigger: int | None = None,
     spread_keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Files of table ``name`` under ``base`` as a stream; new files are picked up as they land.
+    """Files of table ``name`` under ``base`` as a stream; new files of a folder table are picked up as they land.
 
-    A file stream needs a folder, so the table's files are selected from
-    ``base`` by name. The schema comes from the Parquet footers. With
+    A file stream needs a folder. A table of several files is one; a
+    table that is a single file is selected from ``base`` by its name. The schema comes from the Parquet footers. With
     ``spread_keys``, a stream whose landed files read as fewer partitions
     than cores is hash-partitioned on those keys, as ``spread`` does for a
     batch scan; a stream over many files is left as it is.
     """
     landed = read_table(spark, base, name)
-    reader = spark.readStream.schema(landed.schema).option("pathGlobFilter", f"{name}.parquet")
+    file_name = f"{name}.parquet"
+    single = [f.rsplit("/", 1)[-1] for f in landed.inputFiles()] == [file_name]
+    reader = spark.readStream.schema(landed.schema)
+    if single:
+        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(base)
+    stream = reader.parquet(base if single else table_path(base, name))
     narrow = narrow_scan(landed) if spread_keys else None
     return stream.repartition(narrow, *spread_keys) if narrow else stream
 
