@@ -7,6 +7,8 @@ import numpy as np
 ABSTAIN = -1
 # How often a voter is taken to be right before the votes are compared.
 FIRST_ACCURACY = 0.9
+# Probability of "yes" where nobody votes.
+SILENT = 0.02
 
 
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -17,11 +19,12 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np
     """
     accuracy, prior = np.full(patterns.shape[1], FIRST_ACCURACY), 0.5
     side = np.where(patterns == ABSTAIN, 0, 2 * patterns - 1)
+    cast = (side != 0).any(axis=1)
     for _ in range(rounds):
         odds = np.log(prior / (1 - prior)) + side @ np.log(accuracy / (1 - accuracy))
         yes = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         right = np.where(side > 0, yes[:, None], 1 - yes[:, None]) * (side != 0) * counts[:, None]
         accuracy = np.clip((right.sum(axis=0) + 9) / (((side != 0) * counts[:, None]).sum(axis=0) + 10), 0.51, 0.99)
-        cast = counts * (side != 0).any(axis=1)
-        prior = np.clip(((yes * cast).sum() + 1) / (cast.sum() + 2), 0.05, 0.5)
-    return yes
+        prior = np.clip(((yes * counts)[cast].sum() + 1) / (counts[cast].sum() + 2), 0.05, 0.5)
+    # Where all voters are silent, nothing speaks for "yes".
+    return np.where(cast, yes, SILENT)
