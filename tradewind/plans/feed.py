@@ -205,7 +205,7 @@ def ingest_frames(
     rows = FR.once_per_landing(publish_or_log(classified_frames(spark, base), now))
     rows.write.partitionBy("outcome").parquet(landed)
     published = (
-        spark.read.parquet(landed).where(F.col("outcome") == FR.ADMITTED).select("recv_id", "key", "value")
+        spark.read.schema(rows.schema).parquet(landed).where(F.col("outcome") == FR.ADMITTED).select("recv_id", "key", "value")
     )
     if topic_path is None:
         return published

@@ -41,6 +41,8 @@ DISTINCT_RSD = 0.01
 RECONCILE_FROM = dt.datetime(2025, 3, 3, 0, 0)
 RECONCILE_TO = dt.datetime(2025, 3, 3, 6, 0)
 RUN_AT = dt.datetime(2025, 3, 6, 0, 0, 0)
+# Order within a day of the store: lookups by symbol read little, and a heavy day is split over several tasks.
+STORE_ORDER = ("symbol", "window_start")
 
 
 # The jobs below stated in SQL over a ``topic_records`` view (DuckDB dialect),
@@ -433,7 +435,7 @@ def land_trades_by_day(spark: SparkSession, base: str, path: str | None = None)
     out = path or S.run_folder(spark, "land_trades_by_day") + "/trades"
     trades = decode_trades(spark, base).withColumn("day", utc_date(F.col("timestamp")))
     sinks.write_by_day(trades, out, "day", ("symbol", "timestamp"))
-    return sinks.read_by_day(spark, out).select(
+    return sinks.read_by_day(spark, out, schema=trades.schema).select(
         "partition", "offset", "pos", "symbol", "price", "volume", "timestamp", "day"
     )
 
@@ -601,15 +603,15 @@ def upsert_metrics_store(
     run = S.run_folder(spark, "upsert_metrics_store")
     new_rows, _ = C.to_stored(trade_metrics(spark, base), now)
     sinks.write_table(new_rows, run + "/staged")
-    staged = spark.read.parquet(run + "/staged")
+    staged = spark.read.schema(new_rows.schema).parquet(run + "/staged")
     store = store_path or run + "/store"
     if sinks.table_exists(spark, store):
         changes = staged.withColumn("day", window_day())
-        sinks.merge_days(spark, store, changes, ST.upsert, run + "/merged", lambda rows: window_day())
+        sinks.merge_days(spark, store, changes, ST.upsert, run + "/merged", lambda rows: window_day(), "day", STORE_ORDER)
     else:
         merged = ST.upsert(stored_metrics(spark, base), staged)
-        sinks.write_by_day(merged.withColumn("day", window_day()), store, "day")
-    return sinks.read_by_day(spark, store).select(*C.STORED_COLUMNS)
+        sinks.write_by_day(merged.withColumn("day", window_day()), store, "day", STORE_ORDER)
+    return sinks.read_by_day(spark, store, schema=staged.withColumn("day", window_day()).schema).select(*C.STORED_COLUMNS)
 
 
 def reconcile_store(
