@@ -29,14 +29,15 @@ JOBS = {
     for module, names in (
         (feed, ("classify_frames", "frame_outcome_counts", "rejected_frames", "routing_key_load", "frame_trades",
                 "mixed_symbol_frames", "session_activity", "feed_gaps", "duplicate_frames", "frames_to_metrics",
-                "ingest_frames", "watchlist_coverage", "unsubscribed_trades")),
+                "ingest_frames", "watchlist_coverage", "unsubscribed_trades",
+                "session_window_metrics")),
         (records, ("trade_metrics", "decode_trades", "decode_failures", "dedup_records", "metrics_deduplicated",
                    "record_key_mismatch", "partition_load", "ingest_delay_quantiles", "wild_trade_times",
                    "field_quality_report", "land_trades_by_day", "symbol_activity", "window_metrics_multi",
                    "sliding_window_metrics", "price_ema_job", "pending_windows", "late_trade_drops",
                    "lateness_histogram", "preview_batch", "approx_symbols_per_hour", "conform_metrics",
                    "watchlist_metrics", "upsert_metrics_store", "reconcile_store", "symbol_volume_leaders",
-                   "trade_candles", "lost_records")),
+                   "trade_candles", "lost_records", "rekey_topic")),
         (store, ("write_metrics_by_day", "symbol_window_lookup", "compact_stored_metrics", "stored_replays",
                  "latest_stored_metrics", "stored_window_lengths", "export_metrics_jdbc")),
         (streams, ("trade_metrics_stream", "metrics_to_store", "frames_to_metrics_stream", "stream_frame_outcomes",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.functions import json as J
-from tradewind.operators.trades import explode_trades
+from tradewind.operators.trades import explode_trades, trade_symbol
 
 RECORD_ID = ("partition", "offset")
 
@@ -79,3 +79,28 @@ def dedup_records(records: DataFrame) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """Drop producer retries, keeping one record per (topic, partition, key, value); which one is irrelevant."""
     return records.dropDuplicates(["topic", "partition", "key", "value"])
+
+
+def split_by_symbol(records: DataFrame) -> DataFrame:
+    """One record per source record and symbol among its trades, keyed by that symbol.
+
+    ``key`` is the symbol's UTF-8 bytes, null for trades without a usable one. ``value``
+    is the source's JSON object with ``data`` reduced to the ``trades`` elements of that key;
+    its other fields stay. Records that hold no trade give no row. Map-only.
+    """
+    symbol_of = lambda elem: F.nullif(trade_symbol(elem), F.lit(""))
+    held = decode_records(records).where(F.size("data") > 0)
+    held = J.materialize(held, _symbols=F.transform("data", symbol_of), _fields=F.variant_get("doc", "$", "map<string,variant>"))
+    split = held.select("*", F.explode(F.array_distinct("_symbols")).alias("_symbol"))
+    mine = F.filter("data", lambda elem, i: F.get("_symbols", i).eqNullSafe(F.col("_symbol")))
+    split = J.materialize(split, _mine=mine)
+    others = F.map_filter("_fields", lambda name, _: name != F.lit("data"))
+    value = F.to_json(F.map_concat(others, F.create_map(F.lit("data"), F.to_variant_object("_mine"))))
+    return split.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("_symbol").cast("binary").alias("key"),
+        value.cast("binary").alias("value"),
+        F.size("_mine").alias("trades"),
+    )

@@ -17,7 +17,7 @@ from tradewind import session as S
 from tradewind.functions.time import utc_hour
 from tradewind.operators import frames as FR
 from tradewind.operators.ingest import publish_or_log
-from tradewind.operators.metrics import window_metrics
+from tradewind.operators.metrics import tumbling_window, window_metrics
 from tradewind.operators.sequence import gaps
 from tradewind.operators.trades import trade_symbol
 from tradewind.sources import sinks
@@ -265,3 +265,29 @@ def unsubscribed_trades(spark: SparkSession, base: str) -> DataFrame:
     joined = per_pair.join(sessions, "conn_id")
     subscribed = F.coalesce(F.array_contains("subscribed", F.col("symbol")), F.lit(False))
     return joined.where(~subscribed).select("conn_id", "symbol", "trades")
+
+
+def session_window_metrics(spark: SparkSession, base: str, length: str = "1 minute") -> DataFrame:
+    """Window metrics per connection, with windows cut where its session opened and closed.
+
+    A reconnect and a quiet market both thin out a window. Cut at the session's
+    bounds, the pieces show which it was: ``connected`` tells whether the piece lies within
+    the session. Late trades can fall outside it. Frames of unlogged connections are left out.
+    """
+    trades = admitted_trades(spark, base, "conn_id").where(F.col("timestamp").isNotNull())
+    sessions = read_table(spark, base, SESSIONS).select("conn_id", "opened_at", "closed_at")
+    at = F.col("timestamp")
+    cuts = [F.col("opened_at"), F.col("closed_at")]
+    placed = trades.withColumn("w", tumbling_window("timestamp", length)).join(sessions, "conn_id")
+    pieces = placed.select(
+        "conn_id", "symbol", "price", "volume", "opened_at", "closed_at",
+        F.greatest("w.start", *[F.when(cut <= at, cut) for cut in cuts]).alias("window_start"),
+        F.least("w.end", *[F.when(cut > at, cut) for cut in cuts]).alias("window_end"),
+    )
+    within = (F.col("window_start") >= F.col("opened_at")) & (
+        F.col("closed_at").isNull() | (F.col("window_end") <= F.col("closed_at"))
+    )
+    keyed = pieces.withColumn("connected", within)
+    return keyed.groupBy("conn_id", "window_start", "window_end", "symbol", "connected").agg(
+        F.avg("price").alias("avg_price"), F.sum("volume").alias("total_volume")
+    )

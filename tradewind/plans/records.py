@@ -773,3 +773,25 @@ def lost_records(spark: SparkSession, base: str) -> DataFrame:
         F.col("a.at").alias("before_at"),
         F.col("b.at").alias("after_at"),
     )
+
+
+def rekey_topic(
+    spark: SparkSession,
+    base: str,
+    servers: str | None = None,
+    new_topic: str = "market-trades-by-symbol",
+    path: str | None = None,
+) -> DataFrame:
+    """Publish the topic's records again, split so that each holds the trades of one symbol and is keyed by it.
+
+    The producer keys a record by its first trade, so records that mix symbols
+    sit in the wrong partition for all others. The split records are written to
+    ``path`` and, with ``servers``, sent from there to ``new_topic``. Returns them.
+    """
+    path = path or S.run_folder(spark, "rekey_topic") + "/records"
+    split = R.split_by_symbol(spread(records(spark, base).select("topic", *R.RECORD_ID, "value"), *R.RECORD_ID))
+    sinks.write_table(split, path)
+    published = spark.read.schema(split.schema).parquet(path)
+    if servers:
+        sinks.write_records(published, servers, new_topic)
+    return published
