@@ -9,7 +9,7 @@ from tradewind.plans import store
 
 
 def test_every_job_has_a_name():
-    assert len(JOBS) == 55 and "price_ema" in JOBS and "trade_metrics" in JOBS
+    assert len(JOBS) == 57 and "price_ema" in JOBS and "trade_metrics" in JOBS
 
 
 def test_run_writes_the_result(spark, data_root, scratch):

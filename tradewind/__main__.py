@@ -41,7 +41,7 @@ JOBS = {
         (store, ("write_metrics_by_day", "symbol_window_lookup", "compact_stored_metrics", "stored_replays",
                  "latest_stored_metrics", "stored_window_lengths", "export_metrics_jdbc")),
         (streams, ("trade_metrics_stream", "metrics_to_store", "frames_to_metrics_stream", "stream_frame_outcomes",
-                   "ingest_frames_stream", "stream_decode_failures")),
+                   "ingest_frames_stream", "stream_decode_failures", "price_jump_alerts", "feed_to_store")),
     )
     for attr in names
     for name in (attr.removesuffix("_job"),)

@@ -6,6 +6,8 @@ on both. Filters and projections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,9 @@ WATCHLIST = "watchlist"
 # Up to so many partitions, a scan is spread over more cores; a larger one isn't worth a shuffle of its payload.
 NARROW_PARTITIONS = 8
 
+# Record header that names the landed frame a record was made from.
+FRAME_HEADER = "recv_id"
+
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
@@ -115,6 +120,7 @@ def read_records(
     reader = spark.readStream if streaming else spark.read
     reader = (
         reader.format("kafka")
+        .option("includeHeaders", "true")
         .option("kafka.bootstrap.servers", servers if isinstance(servers, str) else ",".join(servers))
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
@@ -124,3 +130,29 @@ def read_records(
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
+
+
+def read_jdbc_by_time(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    properties: dict[str, str],
+    span: tuple[dt.datetime, dt.datetime] | None = None,
+    tasks: int = 8,
+) -> DataFrame:
+    """A relational table read by ``tasks`` tasks, each for a range of the zone-less time ``column``.
+
+    ``span`` only places the cuts and is asked of the database by default. The outer ranges are open
+    and the first takes the nulls, so every row is read.
+    """
+    reader, name = spark.read.option("preferTimestampNTZ", "true"), f'"{column}"'
+    if span is None:
+        ends = f'(SELECT min({name}) AS "low", max({name}) AS "high" FROM {table}) ends'
+        span = reader.jdbc(url, ends, properties=properties).first()
+    first, last = span
+    step = (last - first) / tasks if first else dt.timedelta(0)
+    cuts = [f"{{ts '{first + step * i:%Y-%m-%d %H:%M:%S}'}}" for i in range(1, tasks)] if step >= dt.timedelta(seconds=1) else []
+    ranges = [f"{name} >= {a} AND {name} < {b}" for a, b in zip(cuts, cuts[1:])]
+    outer = [f"{name} < {cuts[0]} OR {name} IS NULL", f"{name} >= {cuts[-1]}"] if cuts else ["1 = 1"]
+    return reader.jdbc(url, table, predicates=outer + ranges, properties=properties)
