@@ -27,8 +27,9 @@ TARGET_RECALL = 0.99
 FITTED_VECTORS = 10_000
 CELL_VECTORS = 256
 MOST_CODEWORDS = 256
-# Indexed vectors of one cell that a task compares; a fuller cell is divided.
+# Indexed vectors and queries of one cell that are compared at a time; a cell with more of either is divided.
 PART_VECTORS = 4_096
+PART_QUERIES = 32_768
 
 
 def _codebook(vectors: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
@@ -161,22 +162,28 @@ def _links_of_length(classes: DataFrame, dims: int, count: int, labels: int, cos
     codewords = int(np.clip(np.sqrt(count / labels / CELL_VECTORS), 1, MOST_CODEWORDS))
     index = fit_index(_unit(sample["embedding"]), codewords, cosine)
 
-    def cells(visits: int):
-        @F.pandas_udf("array<int>")
-        def nearest(column: pd.Series) -> pd.Series:
-            blocks = [_unit(column[a : a + 1_000]) for a in range(0, len(column), 1_000)]
-            return pd.Series([row for block in blocks for row in index.cells(block, visits).astype(np.int32)], dtype=object)
-
-        return nearest("embedding")
-
-    homes = mine.withColumn("cell", cells(1)[0])
-    parts = homes.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
-    indexed = homes.join(parts, ["label", "cell"]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    queries = mine.withColumn("cell", F.explode(cells(index.visits))).join(parts, ["label", "cell"])
-    queries = queries.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-    columns = ["label", "cell", "part", "node", "copies", "embedding"]
-    both = indexed.select(*columns, F.lit(True).alias("home")).unionByName(queries.select(*columns, F.lit(False).alias("home")))
-    return both.groupBy("label", "cell", "part").applyInPandas(lambda r: _compare(r, cosine), "src long, dst long, links long")
+    @F.pandas_udf("array<int>")
+    def nearest(column: pd.Series) -> pd.Series:
+        blocks = [_unit(column[a : a + 1_000]) for a in range(0, len(column), 1_000)]
+        return pd.Series([row for block in blocks for row in index.cells(block, index.visits).astype(np.int32)], dtype=object)
+
+    visited = written(mine.withColumn("cells", nearest("embedding")), "vector_cells")
+    # The first cell is a vector's home. A crowded cell becomes a grid: each part of its vectors meets each part of its queries.
+    loads = visited.select("label", F.posexplode("cells").alias("order", "cell")).groupBy("label", "cell").agg(
+        F.ceil(F.count_if(F.col("order") == 0) / PART_VECTORS).cast("int").alias("parts"),
+        F.ceil(F.count(F.lit(1)) / PART_QUERIES).cast("int").alias("query_parts"),
+    ).where("parts > 0")
+    place = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    columns = ["label", "cell", "node", "copies", "embedding"]
+    indexed = visited.withColumn("cell", F.col("cells")[0]).join(loads, ["label", "cell"]).select(
+        *columns, F.lit(True).alias("home"), place("parts").alias("part"), every("query_parts").alias("query_part")
+    )
+    queries = visited.withColumn("cell", F.explode("cells")).join(loads, ["label", "cell"]).select(
+        *columns, F.lit(False).alias("home"), every("parts").alias("part"), place("query_parts").alias("query_part")
+    )
+    groups = indexed.unionByName(queries).groupBy("label", "cell", "part", "query_part")
+    return groups.applyInPandas(lambda r: _compare(r, cosine), "src long, dst long, links long")
 
 
 def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
