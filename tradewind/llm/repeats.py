@@ -129,18 +129,39 @@ def _joined(rows: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(rows["ids"]), np.int64), np.frombuffer(b"".join(rows["found"]), kind)
 
 
+def _in_several(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash starts in sorted ``hashes``, and for every entry whether several ids have its hash."""
+    if not len(ids):
+        return np.empty(0, np.int64), np.empty(0, bool)
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+    several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
+    return first, np.repeat(several, np.diff(np.r_[first, len(ids)]))
+
+
 def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(part, ids, found): 32-bit hashes of anchors that several documents have, each with the id of a document."""
+    """(part, ids, found): 32-bit hashes of anchors that several documents have, each with the id of a document.
+
+    Where a task finds an anchor in several documents, it settles them itself and sends one of them on.
+    So an anchor that a large part of the corpus has comes once per task, not once per document.
+    """
 
     def sent(held: list[Block]) -> pd.DataFrame:
         hashes = np.concatenate([b.hash for b in held])
         ids = np.concatenate([b.ids[b.doc] for b in held])
+        order = np.argsort(hashes)
+        ids, hashes = ids[order], hashes[order]
+        first, several = _in_several(ids, hashes)
+        settled = _by_part(ids[several], hashes[several].astype(np.uint32), buckets)
+        going = ~several
+        going[first] = True
+        ids, hashes = ids[going], hashes[going]
         bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         ids, hashes = ids[order], hashes[order].astype(np.uint32)
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
         rows = [(n, ids[a:b].tobytes(), hashes[a:b].tobytes()) for n, a, b in zip(range(buckets), cuts, cuts[1:]) if a < b]
-        return pd.DataFrame(rows, columns=["bucket", "ids", "hashes"])
+        rows = pd.DataFrame(rows, columns=["bucket", "ids", "found"])
+        return pd.concat([rows.assign(part=-1), settled.assign(bucket=-1 - settled["part"])])[["bucket", "part", "ids", "found"]]
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[Block] = []
@@ -154,16 +175,15 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             yield sent(held)
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
-        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint32)
+        if rows["bucket"].iloc[0] < 0:
+            return rows[["part", "ids", "found"]]
+        ids, hashes = _joined(rows, np.uint32)
         order = np.argsort(hashes, kind="stable")
         ids, hashes = ids[order], hashes[order]
-        cuts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        several = np.minimum.reduceat(ids, cuts) != np.maximum.reduceat(ids, cuts)
-        keep = np.repeat(several, np.diff(np.r_[cuts, len(ids)]))
-        return _by_part(ids[keep], hashes[keep], buckets)
+        _, several = _in_several(ids, hashes)
+        return _by_part(ids[several], hashes[several], buckets)
 
-    found = texts.mapInPandas(anchors, "bucket long, ids binary, hashes binary")
+    found = texts.mapInPandas(anchors, "bucket long, part long, ids binary, found binary")
     return found.groupBy("bucket").applyInPandas(shared, "part long, ids binary, found binary")
 
 
