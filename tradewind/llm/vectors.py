@@ -182,7 +182,9 @@ def _links_of_length(classes: DataFrame, dims: int, count: int, labels: int, cos
     queries = visited.withColumn("cell", F.explode("cells")).join(loads, ["label", "cell"]).select(
         *columns, F.lit(False).alias("home"), every("parts").alias("part"), place("query_parts").alias("query_part")
     )
-    groups = indexed.unionByName(queries).groupBy("label", "cell", "part", "query_part")
+    # Dealt out by all four keys: by the joins' two, all parts of a cell would land in one task.
+    keys = ["label", "cell", "part", "query_part"]
+    groups = indexed.unionByName(queries).repartition(*keys).groupBy(*keys)
     return groups.applyInPandas(lambda r: _compare(r, cosine), "src long, dst long, links long")
 
 
