@@ -12,6 +12,7 @@ from tradewind.operators import conform as C
 from tradewind.operators import stored as ST
 from tradewind.plans import records as RJ
 from tradewind.plans import store
+from tradewind.sources import sinks
 
 COLS = ["window_start", "window_end", "symbol", "avg_price", "total_volume", "created_at"]
 
@@ -116,6 +117,20 @@ def test_upsert_replaces_matching_keys_and_is_idempotent(spark, base, scratch):
     assert Counter(rows_of(rerun)) == first
 
 
+def test_a_failed_merge_leaves_the_store_as_it_was(spark, scratch, monkeypatch):
+    day, noon = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 12)
+    table = lambda rows: spark.createDataFrame(rows, "symbol STRING, at TIMESTAMP_NTZ, day DATE")
+    held = sinks.DayStore(spark, f"{scratch}/store", table([]).schema, ("symbol",))
+    held.replace(table([("A", noon, day), ("B", None, None)]))
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "days_of", lambda rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            held.replace(table([("C", noon, day)]))
+    assert sorted(r.symbol for r in held.read().collect()) == ["A", "B"]
+    held.replace(table([("C", noon, day)]))
+    assert sorted(r.symbol for r in held.read().collect()) == ["B", "C"]
+
+
 def test_conform_rounding_and_reasons(spark):
     rows = [
         (0.123456785, 1.0, "X:A"),

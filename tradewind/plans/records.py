@@ -592,26 +592,20 @@ def upsert_metrics_store(
 ) -> DataFrame:
     """Merge conformed flagship metrics into the stored table, replacing rows of the same window key.
 
-    The store is kept laid out by day of ``window_start`` under
-    ``store_path``; a first run writes ``stock_metrics`` merged with the new
-    rows there in that layout. The new rows are always staged first, so the
-    merge reads a fixed input; on later runs only the days they touch are
-    read, merged and replaced: the cost of a merge follows
-    the new rows, not the size of the store. Rows that do not fit the store
-    are left out. Returns the whole store after the merge.
+    The store is kept by day of ``window_start`` under ``store_path``; a first
+    run merges the new rows into ``stock_metrics``. Later runs read and write only the
+    days that the new rows touch. Each merge takes effect at once or not at
+    all. Rows that do not fit the store are left out. Returns the whole store after the merge.
     """
     run = S.run_folder(spark, "upsert_metrics_store")
     new_rows, _ = C.to_stored(trade_metrics(spark, base), now)
     sinks.write_table(new_rows, run + "/staged")
     staged = spark.read.schema(new_rows.schema).parquet(run + "/staged")
-    store = store_path or run + "/store"
-    if sinks.table_exists(spark, store):
-        changes = staged.withColumn("day", window_day())
-        sinks.merge_days(spark, store, changes, ST.upsert, run + "/merged", lambda rows: window_day(), "day", STORE_ORDER)
-    else:
-        merged = ST.upsert(stored_metrics(spark, base), staged)
-        sinks.write_by_day(merged.withColumn("day", window_day()), store, "day", STORE_ORDER)
-    return sinks.read_by_day(spark, store, schema=staged.withColumn("day", window_day()).schema).select(*C.STORED_COLUMNS)
+    dated = staged.withColumn("day", window_day())
+    store = sinks.DayStore(spark, store_path or run + "/store", dated.schema, STORE_ORDER)
+    current = store.read(sinks.days_of(dated)).drop("day") if store.exists() else stored_metrics(spark, base)
+    store.replace(ST.upsert(current, staged).withColumn("day", window_day()))
+    return store.read().select(*C.STORED_COLUMNS)
 
 
 def reconcile_store(
