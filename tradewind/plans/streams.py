@@ -341,7 +341,7 @@ def published_frames(spark: SparkSession, servers: str | None, topic: str, folde
         return spark.readStream.schema(PUBLISHED_SCHEMA).parquet(f"{folder}/batch_id=*").select("recv_id", "value")
     named = F.get(F.filter("headers", lambda header: header["key"] == FRAME_HEADER), 0)["value"].cast("string")
     place = F.concat_ws(":", "partition", "offset")
-    return read_records(spark, servers, topic).select(F.coalesce(named, place).alias("recv_id"), "value")
+    return read_records(spark, servers, topic, headers=True).select(F.coalesce(named, place).alias("recv_id"), "value")
 
 
 def feed_to_store(

@@ -110,6 +110,7 @@ def read_records(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    headers: bool = False,
 ) -> DataFrame:
     """Records of a Kafka topic, from the earliest offset unless a checkpoint says otherwise.
 
@@ -120,13 +121,14 @@ def read_records(
     reader = spark.readStream if streaming else spark.read
     reader = (
         reader.format("kafka")
-        .option("includeHeaders", "true")
         .option("kafka.bootstrap.servers", servers if isinstance(servers, str) else ",".join(servers))
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
     if max_offsets_per_trigger and streaming:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if headers:
+        reader = reader.option("includeHeaders", "true")
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
