@@ -1,40 +1,66 @@
 """Licence recognition by sentences and rules.
 
-A licence notice is a sequence of well-known sentences. Each text is split into
-sentences, those with a licence cue are normalised and looked up among known
-sentences, and the sequence of their identifiers is matched against ordered
-rules. Whole notices come before single sentences, so that a sentence
-which several licences share goes to the right one.
+A licence notice is a sequence of well-known sentences. Each text is cut
+wherever a sentence may end, and known sentences are looked for from one cut to
+another. They may run over cuts in between, because line breaks before a
+capital, colons and semicolons also stand inside sentences. The sequence of
+their identifiers is matched against ordered rules. Whole notices come before
+single sentences, so that a sentence which several licences share goes to the right one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.corpus import documents
 
+GPL_GRANT = (
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
+    " public license as published by the free software foundation"
+)
+GPL_REST = ("gpl-no-warranty", "gpl-details", "gpl-copy", "gpl-see")
 # Known sentences, normalised: lower case, everything but letters and digits a space.
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache-2",
     "licensed under the apache license version 2 0 the license": "apache-2",
     "you may not use this file except in compliance with the license": "apache-compliance",
     "you may obtain a copy of the license at http www apache org licenses license 2 0": "apache-copy",
+    "you may obtain a copy of the license at https www apache org licenses license 2 0": "apache-copy",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an"
+    " as is basis without warranties or conditions of any kind either express or implied": "apache-as-is",
+    "see the license for the specific language governing permissions and limitations under the license": "apache-see",
     "released under the mit license": "mit-named",
     "licensed under the mit license": "mit-named",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
     " documentation files the software to deal in the software without restriction": "mit-grant",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
+    " documentation files the software to deal in the software without restriction including without limitation the rights"
+    " to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to"
+    " whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions"
     " of the software": "mit-notice",
     "the software is provided as is without warranty of any kind express or implied": "as-is",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the"
+    " warranties of merchantability fitness for a particular purpose and noninfringement": "as-is",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an"
+    " action of contract tort or otherwise arising from out of or in connection with the software or the use or other"
+    " dealings in the software": "mit-liability",
     "this work is licensed under the gnu general public license version 3": "gpl-3",
     "licensed under the gnu general public license version 3": "gpl-3",
     "licensed under the gnu general public license version 2": "gpl-2",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
-    " public license as published by the free software foundation either version 3 of the license or at your"
-    " option any later version": "gpl-3-or-later",
+    f"{GPL_GRANT} either version 3 of the license or at your option any later version": "gpl-3-or-later",
+    f"{GPL_GRANT} version 3 of the license": "gpl-3",
+    f"{GPL_GRANT} either version 2 of the license or at your option any later version": "gpl-2-or-later",
+    f"{GPL_GRANT} version 2 of the license": "gpl-2",
     "this program is distributed in the hope that it will be useful but without any warranty without even the implied"
     " warranty of merchantability or fitness for a particular purpose": "gpl-no-warranty",
+    "see the gnu general public license for more details": "gpl-details",
+    "you should have received a copy of the gnu general public license along with this program": "gpl-copy",
+    "if not see http www gnu org licenses": "gpl-see",
+    "if not see https www gnu org licenses": "gpl-see",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the"
     " following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following"
@@ -43,24 +69,47 @@ SENTENCES = {
     " disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
     " derived from this software without specific prior written permission": "bsd-endorse",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties"
+    " including but not limited to the implied warranties of merchantability and fitness for a particular purpose are"
+    " disclaimed": "bsd-as-is",
+    "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary"
+    " or consequential damages including but not limited to procurement of substitute goods or services loss of use data or"
+    " profits or business interruption however caused and on any theory of liability whether in contract strict liability"
+    " or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the"
+    " possibility of such damage": "bsd-liability",
     "licensed under cc by nc 4 0": "cc-by-nc-4",
     "licensed under cc by sa 4 0": "cc-by-sa-4",
     "licensed under cc by 4 0": "cc-by-4",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4",
+    **{
+        f"this work is licensed under {article} creative commons attribution{kind} 4 0 international license": f"cc-by{key}-4"
+        for article in ("a", "the")
+        for kind, key in (("", ""), (" sharealike", "-sa"), (" noncommercial", "-nc"))
+    },
     "all rights reserved": "all-rights-reserved",
 }
 # Rules in order: the sentences that must follow one another, and the licence that they make.
 RULES = (
+    (("apache-2", "apache-compliance", "apache-copy", "apache-as-is", "apache-see"), "Apache-2.0"),
     (("apache-2", "apache-compliance", "apache-copy"), "Apache-2.0"),
+    (("mit-grant", "mit-notice", "as-is", "mit-liability"), "MIT"),
     (("mit-grant", "mit-notice", "as-is"), "MIT"),
-    (("gpl-3-or-later", "gpl-no-warranty"), "GPL-3.0-or-later"),
+    *(
+        ((version, *GPL_REST[:n]), name)
+        for version, name in (
+            ("gpl-3-or-later", "GPL-3.0-or-later"), ("gpl-3", "GPL-3.0"), ("gpl-2-or-later", "GPL-2.0-or-later"), ("gpl-2", "GPL-2.0")
+        )
+        for n in (4, 3, 2, 1)
+    ),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-as-is", "bsd-liability"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"), "BSD-3-Clause"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is", "bsd-liability"), "BSD-2-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("apache-2",), "Apache-2.0"),
     (("mit-named",), "MIT"),
     (("mit-grant",), "MIT"),
     (("gpl-3-or-later",), "GPL-3.0-or-later"),
     (("gpl-3",), "GPL-3.0"),
+    (("gpl-2-or-later",), "GPL-2.0-or-later"),
     (("gpl-2",), "GPL-2.0"),
     (("cc-by-nc-4",), "CC-BY-NC-4.0"),
     (("cc-by-sa-4",), "CC-BY-SA-4.0"),
@@ -68,18 +117,24 @@ RULES = (
     (("all-rights-reserved",), "Proprietary"),
 )
 # Words one of which every known sentence has.
-CUES = r"licen[sc]e|permission|copyright|warranty|redistribut|rights reserved"
-# Sentences end at a full stop or a new line that starts with a capital; list marks and comment signs don't count.
+CUES = r"licen[sc]e|permission|copyright|warranty|redistribut|rights[\s*#/>-]+reserved"
+# Sentences may end at a full stop or a new line that starts with a capital; list marks and comment signs don't count.
 SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[\s*#/>-]*[A-Z])"
 NO_SENTENCE = ""
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of ``text``, in order; an empty string for others with a licence cue."""
-    known = F.create_map(*(F.lit(part) for pair in SENTENCES.items() for part in pair))
-    with_cue = F.filter(F.split(text, SENTENCE_END), lambda s: F.lower(s).rlike(CUES))
-    plain = F.transform(with_cue, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.transform(plain, lambda s: F.coalesce(F.try_element_at(known, s), F.lit(NO_SENTENCE)))
+    parts = F.transform(F.split(text, SENTENCE_END), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    whole = F.concat(F.lit("|"), F.array_join(F.filter(parts, lambda s: s != ""), "|"), F.lit("|"))
+    # The longest go first, so that none is taken for its own beginning. A list mark may stand before a sentence.
+    marked = reduce(
+        lambda found, s: F.regexp_replace(found, rf"\|(?:[0-9] )?{s.replace(' ', '[ |]')}(?=\|)", f"|={SENTENCES[s]}"),
+        sorted(SENTENCES, key=len, reverse=True),
+        whole,
+    )
+    with_cue = F.filter(F.split(marked, r"\|"), lambda s: s.startswith("=") | s.rlike(CUES))
+    return F.transform(with_cue, lambda s: F.when(s.startswith("="), F.substring(s, 2, 100)).otherwise(NO_SENTENCE))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
