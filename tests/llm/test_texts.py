@@ -287,6 +287,8 @@ def test_leaks_with_small_changes_are_found(spark):
     docs = [(i, noise() + w + noise()) for i, w in items]
     docs += [(100 + i, noise() + w[:20] + ["changed"] + w[21:] + noise()) for i, w in items]
     docs += [(200 + i, noise() + w[: len(w) // 2] + noise()) for i, w in items] + [(300, noise())]
+    docs += [(400 + i, noise() + w[len(w) // 2 :] + w[: len(w) // 2] + noise()) for i, w in items]
+    docs += [(500 + i, w[3:]) for i, w in items]
 
     def similarity(doc, item):
         bag = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
@@ -296,6 +298,7 @@ def test_leaks_with_small_changes_are_found(spark):
     table = lambda rows, key: spark.createDataFrame([(i, " ".join(w).upper()) for i, w in rows], f"{key} LONG, text STRING")
     got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()}
     assert got == {(d, i) for d, w in docs for i, item in items if similarity(w, item) >= 0.8}
+    assert {d // 100 for d, _ in got} == {0, 1, 4, 5}
 
 
 def test_languages_and_quality_on_held_out_documents(spark, data_root):

@@ -4,9 +4,9 @@ Document and benchmark texts are compared as words. A window of a document, as
 long as the item it is compared with, counts as a leak when their bags of
 five-word shingles have a weighted similarity of at least 0.8.
 
-- An item that similar keeps all but a fifth of its shingles. So of a fifth plus
-  one of them, at least one stands in the window too and says where it starts. All
-  other windows are below the threshold and get no fingerprint.
+- Two texts that similar share most of their shingles. Wherever in a document enough
+  shingles of an item stand within its length, in any order, each window that holds
+  that many is taken. All others are below the threshold and get no fingerprint.
 - The windows' SimHash fingerprints are compared with those of the items of the same size
   by multi-index hashing: cut into one more block than bits may differ,
   two fingerprints within the radius agree on some block.
@@ -30,7 +30,7 @@ SIMILARITY = 0.8
 RADIUS = 15
 BLOCKS = 16
 BLOCK_BITS = 64 // BLOCKS
-# Rows up to which the chosen benchmark shingles are sent to every task; more are joined by a shuffle.
+# Rows up to which the benchmark's shingles are sent to every task; more are joined by a shuffle.
 BROADCAST_SHINGLES = 500_000
 
 
@@ -75,26 +75,39 @@ def _blocks(frame: DataFrame) -> DataFrame:
     return frame.select("*", F.posexplode(F.expr(value)).alias("block", "value"))
 
 
+def _starts() -> Column:
+    """Every start of a window that has at least ``need`` of the places ``hits``, each once.
+
+    A window is named after its first hit. It starts behind the hit before, and late enough to reach the last one it needs.
+    """
+    return F.expr(
+        """flatten(transform(sequence(0, size(hits) - need), i -> CASE
+            WHEN greatest(IF(i = 0, 0, hits[i - 1] + 1), hits[i + need - 1] - reach + 1) <= least(hits[i], latest)
+            THEN sequence(greatest(IF(i = 0, 0, hits[i - 1] + 1), hits[i + need - 1] - reach + 1), least(hits[i], latest))
+            ELSE CAST(array() AS array<int>) END))"""
+    )
+
+
 def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, start, window) where an item of that size can be similar enough; ``window`` is the list of words."""
-    # Any (1 - similarity) of an item's shingles plus one contain a shingle of every window that is similar enough.
-    chosen = items.select(
-        "size",
-        F.explode(
-            F.expr(
-                f"slice(array_sort(transform(shingles, (h, i) -> struct(h AS shingle, i AS place))), 1,"
-                f" CAST(floor(size(shingles) * {1 - SIMILARITY:.6f}) AS INT) + 1)"
-            )
-        ).alias("c"),
-    ).select("size", "c.shingle", "c.place").distinct()
-    if small_enough_to_broadcast(chosen, BROADCAST_SHINGLES):
-        chosen = F.broadcast(chosen)
+    wanted = items.select(F.xxhash64("words").alias("item"), "size", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    if small_enough_to_broadcast(wanted, BROADCAST_SHINGLES):
+        wanted = F.broadcast(wanted)
     split = docs.select("doc_id", words(F.col("text")).alias("words"))
     seen = split.select("doc_id", F.size("words").alias("length"), F.posexplode(_shingles("words")).alias("at", "shingle"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("length") - F.col("size")))
-    found = seen.join(chosen, "shingle").select("doc_id", F.struct(start.alias("start"), "size").alias("place"))
-    places = found.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    cut = split.join(places, "doc_id").select("doc_id", "words", F.explode("places").alias("p"))
+    hits = seen.join(wanted, "shingle").groupBy("doc_id", "length", "item", "size").agg(F.array_sort(F.collect_set("at")).alias("hits"))
+    # A document shorter than the item is one window. ``reach`` counts the shingles of a window, ``need`` those it must share.
+    reach = F.least("size", "length") - (SHINGLE_WORDS - 1)
+    both = F.col("size") - (SHINGLE_WORDS - 1) + F.col("reach")
+    found = (
+        hits.withColumn("reach", reach)
+        .withColumn("need", F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-6).cast("int"))
+        .withColumn("latest", F.greatest(F.lit(0), F.col("length") - F.col("size")))
+        .where("size(hits) >= need")
+    )
+    places = found.select("doc_id", "length", "size", F.explode(_starts()).alias("start")).distinct()
+    places = places.groupBy("doc_id", "length").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    cut = split.join(places, "doc_id").where("size(words) = length").select("doc_id", "words", F.explode("places").alias("p"))
     return cut.select("doc_id", "p.start", "p.size", F.expr("slice(words, p.start + 1, p.size)").alias("window"))
 
 
