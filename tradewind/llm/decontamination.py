@@ -32,6 +32,7 @@ BLOCKS = 16
 BLOCK_BITS = 64 // BLOCKS
 # Rows up to which the benchmark's shingles are sent to every task; more are joined by a shuffle.
 BROADCAST_SHINGLES = 500_000
+WINDOWS_PER_TASK = 5_000
 
 
 def words(text: Column) -> Column:
@@ -119,6 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fewer than five words and rows without doc_id match nothing. Repeated items with the same
     text are all reported.
     """
+    spark = docs.sparkSession
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).select(
         "item_id", "words", F.size("words").alias("size"), _shingles("words").alias("shingles")
     )
@@ -128,7 +130,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "benchmark",
     )
     windows = written(_windows(docs.where("doc_id is not null"), items), "windows")
-    texts = windows.select("size", "window").distinct().withColumn("fingerprint", _fingerprint("window"))
+    # Windows are few bytes but much work, so their number decides how many tasks share them. What is written is not computed again.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-windows.count() // WINDOWS_PER_TASK))
+    texts = windows.select("size", "window").repartition(tasks, "size", "window").distinct()
+    texts = written(texts.withColumns({"fingerprint": _fingerprint("window"), "found": _shingles("window")}), "windows")
     item_blocks = _blocks(items).select(
         "size", "block", "value", F.col("fingerprint").alias("other"), "items", F.col("shingles").alias("wanted")
     )
@@ -137,8 +142,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     earlier = differ.bitwiseAND(F.expr(f"shiftleft(1L, {BLOCK_BITS} * block) - 1L"))
     first = F.expr(f"forall(sequence(0, block), b -> b = block OR (shiftright(earlier, {BLOCK_BITS} * b) & {(1 << BLOCK_BITS) - 1}L) <> 0)")
     pairs = _blocks(texts).join(item_blocks, ["size", "block", "value"]).where(F.bit_count(differ) <= RADIUS)
-    pairs = pairs.withColumn("earlier", earlier).where(first).withColumn("found", _shingles("window"))
-    similar = pairs.select("size", "window", "items", _similarity("found", "wanted").alias("similarity")).where(
+    pairs = pairs.withColumn("earlier", earlier).where(first).select("size", "window", "found", "items", "wanted")
+    similar = written(pairs, "windows").select("size", "window", "items", _similarity("found", "wanted").alias("similarity")).where(
         F.col("similarity") >= SIMILARITY
     )
     leaks = windows.join(similar, ["size", "window"]).select(
