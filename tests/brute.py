@@ -121,3 +121,9 @@ def window_metrics(trades, length_ms=60_000):
             a[2] += v
             a[3] += 1
     return {k: (a[0] / a[1] if a[1] else None, a[2] if a[3] else None) for k, a in acc.items()}
+
+
+def same(got, want):
+    """True if two dicts of tuples are equal, doubles up to the order in which they were summed."""
+    near = lambda a, b: math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+    return got.keys() == want.keys() and all(all(near(a, b) for a, b in zip(got[k], want[k], strict=True)) for k in want)

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import session as S
-from tradewind.functions.time import utc_hour
+from tradewind.functions import json as J
+from tradewind.functions.time import utc_date, utc_hour
 from tradewind.operators import frames as FR
+from tradewind.operators.drift import message_fields, schema_changes
 from tradewind.operators.ingest import publish_or_log
 from tradewind.operators.metrics import tumbling_window, window_metrics
 from tradewind.operators.sequence import gaps
 from tradewind.operators.trades import trade_symbol
 from tradewind.sources import sinks
-from tradewind.sources.tables import FRAMES, SESSIONS, WATCHLIST, read_table, spread
+from tradewind.sources.tables import FRAMES, SESSIONS, WATCHLIST, read_frames, read_table, spread
 
 # Fixed ingest stamp for reproducible reruns of the producer job.
 RUN_AT = dt.datetime(2025, 3, 6, 0, 0, 0)
@@ -291,3 +293,20 @@ def session_window_metrics(spark: SparkSession, base: str, length: str = "1 minu
     return keyed.groupBy("conn_id", "window_start", "window_end", "symbol", "connected").agg(
         F.avg("price").alias("avg_price"), F.sum("volume").alias("total_volume")
     )
+
+
+def payload_schema_drift(spark: SparkSession, base: str, lines: str | None = None) -> DataFrame:
+    """JSON fields and types in the feed's messages per UTC day, and which of them are new.
+
+    With ``lines``, a folder of landed text files with one message per line is read instead; their
+    messages count for the day on which their file was written. Messages that are not a JSON object are left out.
+    """
+    if lines:
+        frames = read_frames(spark, lines, modified="recv_at")
+    else:
+        frames = spread(read_table(spark, base, FRAMES).select("recv_id", "recv_at", "raw"), "recv_id")
+    parsed = J.parse_object(frames, F.col("raw"), "doc").where("doc IS NOT NULL")
+    fields = J.materialize(parsed, fields=message_fields(F.col("doc"), F.col("raw")))
+    held = fields.select(*[c for c in ("recv_id",) if not lines], utc_date(F.col("recv_at")).alias("day"), "fields")
+    held = held if lines else FR.once_per_landing(held)
+    return schema_changes(held.select("day", F.explode("fields").alias("found")))

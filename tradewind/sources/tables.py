@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FRAMES = "feed_frames"
 RECORDS = "topic_records"
@@ -92,14 +93,15 @@ def stream_table(
     return stream.repartition(narrow, *spread_keys) if narrow else stream
 
 
-def read_frames(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "text") -> DataFrame:
-    """Landed socket frames. ``fmt="text"`` reads JSON lines into a ``raw`` column; other formats as they are."""
-    reader = spark.readStream if streaming else spark.read
-    if fmt == "text":
-        return reader.text(path).withColumnRenamed("value", "raw")
-    if streaming:
-        return reader.schema(spark.read.format(fmt).load(path).schema).format(fmt).load(path)
-    return reader.format(fmt).load(path)
+def read_frames(spark: SparkSession, path: str, streaming: bool = False, modified: str | None = None) -> DataFrame:
+    """Messages landed as text files, one JSON object per line, in a ``raw`` column.
+
+    ``modified`` names a further column for the time at which the message's file was written.
+    """
+    lines = (spark.readStream if streaming else spark.read).text(path)
+    if modified is None:
+        return lines.withColumnRenamed("value", "raw")
+    return lines.select(F.col("value").alias("raw"), F.col("_metadata.file_modification_time").alias(modified))
 
 
 def read_records(
