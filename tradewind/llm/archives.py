@@ -209,7 +209,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """
     paths = archives.select("archive").where("archive IS NOT NULL").distinct()
     frames = paths.mapInPandas(_frames, "archive string, frame_start long, frame_bytes long")
-    frames = frames.repartition("archive", "frame_start").withColumn("places", F.lit(None).cast("array<long>"))
+    # A frame is a row of few bytes here, so the number of tasks is set rather than left to their size.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = frames.repartition(tasks, "archive", "frame_start").withColumn("places", F.lit(None).cast("array<long>"))
     return frames.mapInPandas(_read, RECORDS)
 
 
