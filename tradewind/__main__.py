@@ -22,7 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tradewind.plans import feed, records, store, streams
+from tradewind.plans import consumers, feed, history, records, sessions, store, streams
 
 JOBS = {
     name: getattr(module, attr)
@@ -30,7 +30,7 @@ JOBS = {
         (feed, ("classify_frames", "frame_outcome_counts", "rejected_frames", "routing_key_load", "frame_trades",
                 "mixed_symbol_frames", "session_activity", "feed_gaps", "duplicate_frames", "frames_to_metrics",
                 "ingest_frames", "watchlist_coverage", "unsubscribed_trades",
-                "session_window_metrics")),
+                "session_window_metrics", "payload_schema_drift")),
         (records, ("trade_metrics", "decode_trades", "decode_failures", "dedup_records", "metrics_deduplicated",
                    "record_key_mismatch", "partition_load", "ingest_delay_quantiles", "wild_trade_times",
                    "field_quality_report", "land_trades_by_day", "symbol_activity", "window_metrics_multi",
@@ -42,6 +42,9 @@ JOBS = {
                  "latest_stored_metrics", "stored_window_lengths", "export_metrics_jdbc")),
         (streams, ("trade_metrics_stream", "metrics_to_store", "frames_to_metrics_stream", "stream_frame_outcomes",
                    "ingest_frames_stream", "stream_decode_failures", "price_jump_alerts", "feed_to_store")),
+        (consumers, ("late_trade_corrections", "quiet_feed_flush", "stream_progress_log", "open_window_state")),
+        (sessions, ("session_match_stream",)),
+        (history, ("metrics_rollup_store", "write_with_counts", "symbol_point_lookup")),
     )
     for attr in names
     for name in (attr.removesuffix("_job"),)
