@@ -94,23 +94,34 @@ def _unit(column: pd.Series) -> np.ndarray:
 
 
 def _compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links between the queries and the indexed vectors of a cell: count per query, and a star forest of them."""
+    """Links between the queries and the indexed vectors of a cell: count per vector, and a star forest of them.
+
+    A query counts all that it finds. An indexed vector counts the queries whose
+    home it doesn't visit itself, so every link is counted once at both ends.
+    """
     vectors, node, copies = _unit(rows["embedding"]), rows["node"].to_numpy(), rows["copies"].to_numpy()
-    indexed, queries = np.flatnonzero(rows["home"]), np.flatnonzero(~rows["home"].to_numpy())
-    counts, src, dst = np.zeros(len(queries), np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    start = np.array([cells[0] for cells in rows["cells"]])
+    at_home = rows["home"].to_numpy(bool)
+    indexed, queries = np.flatnonzero(at_home), np.flatnonzero(~at_home)
+    queries = queries[start[queries].argsort(kind="stable")]
+    if not len(indexed) or not len(queries):
+        return pd.DataFrame({"src": [], "dst": [], "links": []}, dtype=np.int64)
+    visited = np.stack(rows["cells"].to_numpy()[indexed])
+    counts, src, dst = np.zeros(len(rows), np.int64), [], []
     for a in range(0, len(queries), 512):
         block = queries[a : a + 512]
         near = (vectors[block] @ vectors[indexed].T >= cosine) & (node[block][:, None] != node[indexed])
-        counts[a : a + 512] = near @ copies[indexed]
+        counts[block] = near @ copies[indexed]
+        homes, of = np.unique(start[block], return_inverse=True)
+        unseen = np.stack([(visited != home).all(axis=1) for home in homes])
+        counts[indexed] += copies[block] @ (near & unseen[of])
         i, j = np.nonzero(near)
         s, d = star_forest(node[block[i]], node[indexed[j]])
         src.append(s)
         dst.append(d)
     s, d = star_forest(np.concatenate(src), np.concatenate(dst))
     linked = counts > 0
-    return pd.DataFrame(
-        {"src": np.r_[s, node[queries[linked]]], "dst": np.r_[d, node[queries[linked]]], "links": np.r_[0 * s, counts[linked]]}
-    )
+    return pd.DataFrame({"src": np.r_[s, node[linked]], "dst": np.r_[d, node[linked]], "links": np.r_[0 * s, counts[linked]]})
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -120,7 +131,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     (the smallest vec_id reachable) and kept (whether that is the row itself). Vectors without
     label, null or zero vectors, and those with null or non-finite components link with nothing, and
     neither do vectors of different lengths. Equal vectors are indexed
-    once with their number. Rows need a vec_id to be compared.
+    once with their number. Rows without vec_id link with nothing either, and are returned.
     """
     usable = F.expr(
         "vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL"
@@ -133,9 +144,11 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         .withColumn("dims", F.size("embedding")),
         "vectors",
     )
-    found = [_links_of_length(classes, r["dims"], r["n"], r["labels"], cosine) for r in classes.groupBy("dims").agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("labels")).collect()]
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    lengths = classes.groupBy("dims", "label").count().groupBy("dims").agg(F.sum("count").alias("n"), F.max("count").alias("most"))
+    found = [_links_of_length(classes, r["dims"], r["n"], r["most"], cosine) for r in lengths.collect()]
+    alone = rows.where("not usable").select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")
+    )
     if not found:
         return alone.withColumn("kept", F.lit(True))
     links = found[0]
@@ -148,18 +161,17 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         F.coalesce("component", "node").alias("component_id"),
     )
     linked = rows.where("usable").join(members, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    every = linked.unionByName(alone.join(rows.where("not usable").select("vec_id"), "vec_id", "left_semi"))
-    return every.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _links_of_length(classes: DataFrame, dims: int, count: int, labels: int, cosine: float) -> DataFrame:
-    """(src, dst, links) among the distinct vectors with ``dims`` components."""
+def _links_of_length(classes: DataFrame, dims: int, count: int, most: int, cosine: float) -> DataFrame:
+    """(src, dst, links) among the ``count`` distinct vectors with ``dims`` components; ``most`` share a label."""
     mine = classes.where(F.col("dims") == dims)
     share = min(1.0, FITTED_VECTORS / count)
     sample = mine.sample(share, seed=9).select("embedding").toPandas()
     if sample.empty:
         sample = mine.select("embedding").limit(1).toPandas()
-    codewords = int(np.clip(np.sqrt(count / labels / CELL_VECTORS), 1, MOST_CODEWORDS))
+    codewords = int(np.clip(np.sqrt(most / CELL_VECTORS), 1, MOST_CODEWORDS))
     index = fit_index(_unit(sample["embedding"]), codewords, cosine)
 
     @F.pandas_udf("array<int>")
@@ -177,10 +189,10 @@ def _links_of_length(classes: DataFrame, dims: int, count: int, labels: int, cos
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
     columns = ["label", "cell", "node", "copies", "embedding"]
     indexed = visited.withColumn("cell", F.col("cells")[0]).join(loads, ["label", "cell"]).select(
-        *columns, F.lit(True).alias("home"), place("parts").alias("part"), every("query_parts").alias("query_part")
+        *columns, "cells", F.lit(True).alias("home"), place("parts").alias("part"), every("query_parts").alias("query_part")
     )
     queries = visited.withColumn("cell", F.explode("cells")).join(loads, ["label", "cell"]).select(
-        *columns, F.lit(False).alias("home"), every("parts").alias("part"), place("query_parts").alias("query_part")
+        *columns, F.slice("cells", 1, 1).alias("cells"), F.lit(False).alias("home"), every("parts").alias("part"), place("query_parts").alias("query_part")
     )
     # Dealt out by all four keys: by the joins' two, all parts of a cell would land in one task.
     keys = ["label", "cell", "part", "query_part"]
