@@ -313,3 +313,31 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root):
     )
     share = {r.clean: r.rate for r in rates.collect()}
     assert share[True] > 0.93 and share[False] < 0.35
+
+
+@pytest.mark.parametrize("annotated", ["none", "no values", "few", "all"])
+def test_quality_with_any_number_of_annotations(spark, data_root, annotated):
+    """Most rejected documents are poor, and most poor ones are rejected, however few are annotated."""
+    base = f"{data_root}/sf0.01"
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    few = labels.orderBy("doc_id").limit(20)
+    none = F.lit(None).cast("int")
+    given = {"none": None, "no values": few.withColumns({"quality": none, "toxic": none}), "few": few, "all": labels}[annotated]
+    judged = quality.classify(docs.union(docs.limit(5)), given).distinct().join(labels, "doc_id")
+    clean = F.expr("quality = 1 AND toxic = 0")
+    share = {r[0]: r[1] for r in judged.groupBy(clean).agg(F.avg(F.col("accepted").cast("double"))).collect()}
+    assert share[True] > 0.95 and share[False] < 0.5
+
+
+def test_columns_named_like_results(spark):
+    """Filters keep them; operators that add results replace them."""
+    docs = spark.createDataFrame(
+        [(1, "The house by the river was old and it had a garden.", 7, 8, 9, 10, 11)], "doc_id INT, text STRING, accepted INT, score INT, _score INT, Scores INT, found INT"
+    )
+    assert quality.keep_accepted(docs).collect() == docs.collect()
+    judged = quality.classify(docs)
+    assert judged.columns == [*docs.columns, "junk_score", "toxic_score"] and judged.first().accepted is True
+    learned = language.learn_filters(docs.selectExpr("text", "'en' AS lang"))
+    found = language.identify(docs, learned)
+    assert found.columns == [*docs.columns, "lang_pred"] and 0 < found.first().score <= 1

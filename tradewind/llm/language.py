@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.blocks import in_blocks
-from tradewind.llm.corpus import documents
+from tradewind.llm.corpus import documents, free_name
 
 UNKNOWN = "und"
 FOLDS = 5
@@ -122,6 +122,7 @@ def identify(texts: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``texts`` with ``lang_pred`` and ``score`` (0 to 1) of its column ``text``.
 
     A null text, or one without letters, is ``und`` with score 0. Equally good languages go by name.
+    Columns that are named like a result are replaced by it.
     """
 
     @F.pandas_udf("lang string, score double")
@@ -131,9 +132,9 @@ def identify(texts: DataFrame, filters: LanguageFilters) -> DataFrame:
             {"lang": [lang for langs, _ in found for lang in langs], "score": np.concatenate([s for _, s in found] or [[]])}
         )
 
-    return texts.withColumn("_found", predict("text")).select(
-        *texts.columns, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score")
-    )
+    name = free_name(texts, "found")
+    results = {"lang_pred": F.col(f"{name}.lang"), "score": F.col(f"{name}.score")}
+    return texts.withColumn(name, predict("text")).withColumns(results).drop(name)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.blocks import in_blocks
-from tradewind.llm.corpus import documents, written
+from tradewind.llm.corpus import documents, free_name, written
 from tradewind.llm.weak_labels import ABSTAIN, posteriors
 from tradewind.sources.tables import read_table
 
@@ -39,6 +39,8 @@ INSULTS = (
 JUNK_LIMITS = {"symbols": 0.02, "capitals": 0.2, "repeats": 0.1, "content": 0.97}
 # Expected number of documents that train the scorer.
 TRAINING_DOCUMENTS = 6_000
+# How many documents that only heuristics judged an annotated one outweighs.
+ANNOTATED_WEIGHT = 10
 FEATURES = 1 << 16
 STEPS = 200
 # Standard deviations from chance at which a feature counts.
@@ -124,24 +126,27 @@ def examine(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 VOTERS = {"junk": slice(0, len(JUNK_LIMITS)), "toxic": slice(len(JUNK_LIMITS), None)}
 
 
-def _train(rows: np.ndarray, features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Weights of a logistic scorer; the last one is the constant.
+def _train(rows: np.ndarray, features: np.ndarray, wanted: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weights of a logistic scorer; the last one is the constant. ``weight`` says how much each document counts.
 
     Only features that go with the target beyond chance get a weight, so that the
     thousands of other words in a long text don't add up to a verdict.
     """
-    yes = np.bincount(features, wanted[rows], FEATURES)
-    total = np.bincount(features, minlength=FEATURES)
-    share, size = total / len(wanted), np.array([wanted.sum(), (1 - wanted).sum()]) + 1e-9
-    spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / size).sum())
+    yes = np.bincount(features, (weight * wanted)[rows], FEATURES)
+    total = np.bincount(features, weight[rows], FEATURES)
+    sides = np.stack([weight * wanted, weight * (1 - wanted)])
+    share, size = total / weight.sum(), sides.sum(axis=1) + 1e-9
+    # Documents of unequal weight prove less than as many of equal weight.
+    proof = size**2 / ((sides * weight).sum(axis=1) + 1e-9)
+    spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / proof).sum())
     telling = np.abs(yes / size[0] - (total - yes) / size[1]) > LEAST_DEVIATIONS * spread
     keep = telling[features]
     rows, features = rows[keep], features[keep]
     weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
     for _ in range(STEPS):
         margin = np.bincount(rows, weights[features], len(wanted)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - wanted
-        slope = np.r_[np.bincount(features, error[rows], FEATURES), error.sum()] / len(wanted) + 1e-5 * weights
+        error = weight * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - wanted)
+        slope = np.r_[np.bincount(features, error[rows], FEATURES), error.sum()] / weight.sum() + 1e-5 * weights
         squares += slope**2
         weights -= 0.5 * slope / np.sqrt(squares)
     return weights
@@ -154,7 +159,8 @@ def _beliefs(votes: DataFrame) -> list[dict[tuple, float]]:
     out = []
     for target, at in VOTERS.items():
         own = np.column_stack([patterns[:, at], seen[target].to_numpy(np.int64)])
-        out.append({tuple(p): y for p, y in zip(own.tolist(), posteriors(own, counts), strict=True)})
+        found = posteriors(own, counts, group=(own[:, -1] != ABSTAIN).astype(np.int64))
+        out.append({tuple(p): y for p, y in zip(own.tolist(), found, strict=True)})
     return out
 
 
@@ -162,7 +168,8 @@ def learn_scorer(docs: DataFrame, labels: DataFrame | None = None) -> np.ndarray
     """Weights per target from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality, toxic; 0, 1 or null).
 
     The vote patterns of all documents are counted. The scorer is trained on
-    about ``TRAINING_DOCUMENTS`` of them, annotated ones where there are any.
+    about ``TRAINING_DOCUMENTS`` of them: annotated ones first, then others, which count
+    less. Repeated rows train once.
     """
 
     @F.pandas_udf("array<long>")
@@ -172,46 +179,47 @@ def learn_scorer(docs: DataFrame, labels: DataFrame | None = None) -> np.ndarray
     votes = written(docs.select("doc_id", vote(F.col("text").cast("binary")).alias("votes")), "votes")
     none = F.lit(ABSTAIN)
     if labels is None:
-        votes = votes.select("*", none.alias("junk"), none.alias("toxic"), F.lit(True).alias("annotated"))
+        votes = votes.select("*", none.alias("junk"), none.alias("toxic"), F.lit(False).alias("annotated"))
     else:
         given = labels.groupBy("doc_id").agg(F.max(1 - F.col("quality")).alias("junk"), F.max("toxic").alias("toxic"))
-        votes = votes.join(given.withColumn("annotated", F.lit(True)), "doc_id", "left").select(
-            "doc_id", "votes", F.coalesce("junk", none).alias("junk"), F.coalesce("toxic", none).alias("toxic"), "annotated"
+        given = given.where("junk is not null or toxic is not null").withColumn("annotated", F.lit(True))
+        votes = votes.join(given, "doc_id", "left").select(
+            "doc_id", "votes", *(F.coalesce(c, none).alias(c) for c in TARGETS), F.coalesce("annotated", F.lit(False)).alias("annotated")
         )
-    known = votes.where("annotated").count()
-    if not known:
-        return np.zeros((len(TARGETS), FEATURES + 1)) if labels is None else learn_scorer(docs)
+    known, others = votes.agg(F.count_if("annotated"), F.count_if(~F.col("annotated"))).first()
+    if not known + others:
+        return np.zeros((len(TARGETS), FEATURES + 1))
     beliefs = _beliefs(votes)
     # A sample of bounded expected size, so that it can be sent to every task and needs no shuffle of the texts.
-    chosen = votes.where("annotated").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, TRAINING_DOCUMENTS / known))
+    share = F.when(F.col("annotated"), min(1.0, TRAINING_DOCUMENTS / max(known, 1))).otherwise(
+        min(1.0, max(0, TRAINING_DOCUMENTS - known) / max(others, 1))
     )
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("data")).join(F.broadcast(chosen), "doc_id")
+    chosen = votes.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share).drop("votes").distinct()
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
+    rows = texts.join(F.broadcast(chosen), "doc_id").distinct()
 
     def train(rows: pd.DataFrame) -> pd.DataFrame:
-        owner, features, done = [], [], 0
+        owner, features, votes, done = [], [], [], 0
         for block in in_blocks(rows["data"]):
-            _, r, f = examine(block)
+            v, r, f = examine(block)
+            votes.append(v)
             owner.append((r + done).astype(np.int32))
             features.append(f.astype(np.int32))
             done += len(block)
         owner, features = np.concatenate(owner), np.concatenate(features)
-        votes, weights = np.array(rows["votes"].tolist(), np.int64), []
+        votes, weights = np.concatenate(votes), []
+        weight = np.where(rows["annotated"], float(ANNOTATED_WEIGHT), 1.0)
         for (target, at), belief in zip(VOTERS.items(), beliefs, strict=True):
             own = np.column_stack([votes[:, at], rows[target].to_numpy(np.int64)])
-            weights.append(_train(owner, features, np.array([belief[tuple(v)] for v in own.tolist()])).tobytes())
+            weights.append(_train(owner, features, np.array([belief[tuple(v)] for v in own.tolist()]), weight).tobytes())
         return pd.DataFrame({"target": TARGETS, "weights": weights})
 
     found = {r["target"]: r["weights"] for r in rows.groupBy().applyInPandas(train, "target string, weights binary").collect()}
     return np.stack([np.frombuffer(found[t]) if t in found else np.zeros(FEATURES + 1) for t in TARGETS])
 
 
-def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """``docs`` with junk_score, toxic_score (0 to 1) and ``accepted``: both scores under one half.
-
-    A null or empty text scores like other very short texts, and repeated rows
-    get the same scores. Labels of unknown documents, or without a value, don't count.
-    """
+def _scored(docs: DataFrame, labels: DataFrame | None, name: str) -> DataFrame:
+    """``docs`` with a struct ``name`` of its scores, junk and toxic."""
     weights = learn_scorer(docs, labels).astype(np.float32)
 
     @F.pandas_udf("junk double, toxic double")
@@ -223,16 +231,29 @@ def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
             found.append(1 / (1 + np.exp(-np.clip(np.stack(margin, axis=1), -50, 50))))
         return pd.DataFrame(np.concatenate(found or [np.empty((0, 2))]), columns=list(TARGETS))
 
-    scored = docs.withColumn("_score", score(F.col("text").cast("binary")))
-    junk, toxic = F.col("_score.junk"), F.col("_score.toxic")
-    return scored.select(
-        *docs.columns, junk.alias("junk_score"), toxic.alias("toxic_score"), ((junk < 0.5) & (toxic < 0.5)).alias("accepted")
-    )
+    return docs.withColumn(name, score(F.col("text").cast("binary")))
+
+
+def _accepted(name: str) -> Column:
+    return (F.col(f"{name}.junk") < 0.5) & (F.col(f"{name}.toxic") < 0.5)
+
+
+def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """``docs`` with junk_score, toxic_score (0 to 1) and ``accepted``: both scores under one half.
+
+    A null or empty text scores like other very short texts, and repeated rows
+    get the same scores. Labels of unknown documents, or without a value, don't count.
+    Columns of ``docs`` that are named like a result are replaced by it.
+    """
+    name = free_name(docs, "scores")
+    results = {"junk_score": F.col(f"{name}.junk"), "toxic_score": F.col(f"{name}.toxic"), "accepted": _accepted(name)}
+    return _scored(docs, labels, name).withColumns(results).drop(name)
 
 
 def keep_accepted(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """``docs`` without the documents that the classifier rejects."""
-    return classify(docs, labels).where("accepted").select(docs.columns)
+    """``docs`` without the documents that the classifier rejects; all columns stay as they are."""
+    name = free_name(docs, "scores")
+    return _scored(docs, labels, name).where(_accepted(name)).drop(name)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
