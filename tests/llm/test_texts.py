@@ -258,7 +258,49 @@ OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 BSD_2 = BSD_3[: BSD_3.index("3. Neither")] + BSD_3[BSD_3.index("THIS SOFTWARE") :]
 CC = "This work is licensed under a Creative Commons\nAttribution{} 4.0 International License."
+LGPL = GPL_3.replace("General", "Lesser General").replace("program", "library").replace("version 3", "version 2.1").replace(
+    "If not, see <https://www.gnu.org/licenses/>.", "if not, write to the Free Software\nFoundation, Inc., 51 Franklin Street, Boston, MA"
+).replace("library.  if", "library; if")
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors
+of this software dedicate any and all copyright interest in the
+software to the public domain. We make this dedication for the benefit
+of the public at large and to the detriment of our heirs and
+successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this
+software under copyright law.
+
+""" + MIT[MIT.index("THE SOFTWARE IS") :].replace("AUTHORS OR COPYRIGHT HOLDERS", "AUTHORS") + """
+
+For more information, please refer to <https://unlicense.org/>"""
+REGENTS = BSD_3.replace("the copyright holder nor", "the University nor").replace(
+    "THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "THE REGENTS AND CONTRIBUTORS"
+).replace("THE COPYRIGHT HOLDER OR", "THE REGENTS OR")
 NOTICES = [
+    (LGPL, "LGPL-2.1-or-later"), (GPL_3.replace("General", "Affero General"), "AGPL-3.0-or-later"), (MPL, "MPL-2.0"), (ISC, "ISC"),
+    (UNLICENSE, "Unlicense"), (REGENTS, "BSD-3-Clause"), ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+    ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0-only"),
+    ("This file is licensed under the MIT License and may be copied.", "MIT"),
     (APACHE, "Apache-2.0"), (MIT, "MIT"), (GPL_3, "GPL-3.0-or-later"), (GPL_2, "GPL-2.0-or-later"), (BSD_3, "BSD-3-Clause"),
     (BSD_2, "BSD-2-Clause"), (CC.format(""), "CC-BY-4.0"), (CC.format("-ShareAlike"), "CC-BY-SA-4.0"),
     (CC.format("-NonCommercial"), "CC-BY-NC-4.0"), ("Licensed under the Apache License,\nVersion 2.0.", "Apache-2.0"),

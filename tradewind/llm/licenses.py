@@ -17,12 +17,40 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.corpus import documents
 
-GPL_GRANT = (
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
-    " public license as published by the free software foundation"
-)
+# What differs from notice to notice: the holder's name, and what is licensed.
+HOLDER = "[^=]{3,150}?"
+WORK = "(?:program|library|software|file)"
+# A sentence that names a licence may say what is under it, and go on after it.
+SUBJECT, MORE = "(?:(?:this|the) [a-z]+ (?:is|are) )?", "(?: (?:and|which|as|see) [^=]{1,300}?)?"
 GPL_REST = ("gpl-no-warranty", "gpl-details", "gpl-copy", "gpl-see")
-# Known sentences, normalised: lower case, everything but letters and digits a space.
+# The GNU licences: the word before "general public license", the short name, and the versions.
+GNU = (("", "GPL", ("3.0", "2.0")), ("lesser ", "LGPL", ("3.0", "2.1")), ("affero ", "AGPL", ("3.0",)))
+GNU_VERSIONS = [(word, name, version) for word, name, versions in GNU for version in versions]
+# Licences that a file may name by their identifier alone.
+IDENTIFIERS = (
+    "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "Unlicense", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0",
+    *(f"{name}-{version}{end}" for _, name, version in GNU_VERSIONS for end in ("", "-only", "-or-later")),
+)
+
+
+def _plain(text: str) -> str:
+    return text.lower().replace("-", " ").replace(".", " ")
+
+
+def _version(version: str) -> str:
+    """A version as sentences write it: 3 or 3.0, but 2.1."""
+    return version[0] + "(?: 0)?" if version.endswith(".0") else _plain(version)
+
+
+def _gnu_grant(word: str, version: str) -> str:
+    return (
+        f"this {WORK} is free software you can redistribute it and or modify it under the terms of the gnu {word}general"
+        f" public license as published by the free software foundation {version} of the license"
+    )
+
+
+# Known sentences, normalised: lower case, everything but letters and digits a space. They are patterns, in which
+# every space may also be a cut, and which never run over a sentence found before.
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache-2",
     "licensed under the apache license version 2 0 the license": "apache-2",
@@ -32,8 +60,7 @@ SENTENCES = {
     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an"
     " as is basis without warranties or conditions of any kind either express or implied": "apache-as-is",
     "see the license for the specific language governing permissions and limitations under the license": "apache-see",
-    "released under the mit license": "mit-named",
-    "licensed under the mit license": "mit-named",
+    f"{SUBJECT}(?:released|licensed|distributed|available) under the mit license{MORE}": "mit-named",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
     " documentation files the software to deal in the software without restriction": "mit-grant",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
@@ -45,34 +72,55 @@ SENTENCES = {
     "the software is provided as is without warranty of any kind express or implied": "as-is",
     "the software is provided as is without warranty of any kind express or implied including but not limited to the"
     " warranties of merchantability fitness for a particular purpose and noninfringement": "as-is",
-    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an"
+    "in no event shall the authors (?:or copyright holders )?be liable for any claim damages or other liability whether in an"
     " action of contract tort or otherwise arising from out of or in connection with the software or the use or other"
     " dealings in the software": "mit-liability",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu general public license version 2": "gpl-2",
-    f"{GPL_GRANT} either version 3 of the license or at your option any later version": "gpl-3-or-later",
-    f"{GPL_GRANT} version 3 of the license": "gpl-3",
-    f"{GPL_GRANT} either version 2 of the license or at your option any later version": "gpl-2-or-later",
-    f"{GPL_GRANT} version 2 of the license": "gpl-2",
-    "this program is distributed in the hope that it will be useful but without any warranty without even the implied"
+    **{
+        f"{SUBJECT}licensed under the gnu {word}general public license version {_version(version)}{MORE}": f"{name}-{version}"
+        for word, name, version in GNU_VERSIONS
+    },
+    **{
+        _gnu_grant(word, f"{either}version {_version(version)}") + later: f"{name}-{version}{end}"
+        for word, name, version in GNU_VERSIONS
+        for either, later, end in (("either ", " or at your option any later version", "-or-later"), ("", "", ""))
+    },
+    f"this {WORK} is distributed in the hope that it will be useful but without any warranty without even the implied"
     " warranty of merchantability or fitness for a particular purpose": "gpl-no-warranty",
-    "see the gnu general public license for more details": "gpl-details",
-    "you should have received a copy of the gnu general public license along with this program": "gpl-copy",
-    "if not see http www gnu org licenses": "gpl-see",
-    "if not see https www gnu org licenses": "gpl-see",
+    "see the gnu (?:lesser |affero )?general public license for more details": "gpl-details",
+    f"you should have received a copy of the gnu (?:lesser |affero )?general public license along with this {WORK}": "gpl-copy",
+    "if not see https? www gnu org licenses": "gpl-see",
+    "if not write to the free software foundation inc [^=]{5,100}?": "gpl-see",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
+    "if a copy of the mpl was not distributed with this file you can obtain one at https? (?:www )?mozilla org mpl 2 0": "mpl-copy",
+    "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"
+    " provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    f"the software is provided as is and {HOLDER} disclaims all warranties with regard to this software including all implied"
+    " warranties of merchantability and fitness": "isc-as-is",
+    f"in no event shall {HOLDER} be liable for any special direct indirect or consequential damages or any damages whatsoever"
+    " resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising"
+    " out of or in connection with the use or performance of this software": "isc-liability",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a"
+    " compiled binary for any purpose commercial or non commercial and by any means": "unlicense-use",
+    "in jurisdictions that recognize copyright laws the author or authors of this software dedicate any and all copyright"
+    " interest in the software to the public domain": "unlicense-dedication",
+    "we intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this"
+    " software under copyright law": "unlicense-intent",
+    "for more information please refer to https? unlicense org": "unlicense-see",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the"
     " following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following"
     " disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following"
     " disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+    f"neither the names? of {HOLDER} nor the names of its contributors may be used to endorse or promote products"
     " derived from this software without specific prior written permission": "bsd-endorse",
-    "this software is provided by the copyright holders and contributors as is and any express or implied warranties"
+    f"the names? of {HOLDER} may not be used to endorse or promote products derived from this software without specific prior"
+    " written permission": "bsd-endorse",
+    f"this software is provided by {HOLDER} as is and any express or implied warranties"
     " including but not limited to the implied warranties of merchantability and fitness for a particular purpose are"
     " disclaimed": "bsd-as-is",
-    "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary"
+    f"in no event shall {HOLDER} be liable for any direct indirect incidental special exemplary"
     " or consequential damages including but not limited to procurement of substitute goods or services loss of use data or"
     " profits or business interruption however caused and on any theory of liability whether in contract strict liability"
     " or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the"
@@ -85,6 +133,7 @@ SENTENCES = {
         for article in ("a", "the")
         for kind, key in (("", ""), (" sharealike", "-sa"), (" noncommercial", "-nc"))
     },
+    **{f"spdx license identifier {_plain(name)}": name for name in IDENTIFIERS},
     "all rights reserved": "all-rights-reserved",
 }
 # Rules in order: the sentences that must follow one another, and the licence that they make.
@@ -94,12 +143,17 @@ RULES = (
     (("mit-grant", "mit-notice", "as-is", "mit-liability"), "MIT"),
     (("mit-grant", "mit-notice", "as-is"), "MIT"),
     *(
-        ((version, *GPL_REST[:n]), name)
-        for version, name in (
-            ("gpl-3-or-later", "GPL-3.0-or-later"), ("gpl-3", "GPL-3.0"), ("gpl-2-or-later", "GPL-2.0-or-later"), ("gpl-2", "GPL-2.0")
-        )
+        ((f"{name}-{version}{end}", *GPL_REST[:n]), f"{name}-{version}{end}")
+        for _, name, version in GNU_VERSIONS
+        for end in ("-or-later", "")
         for n in (4, 3, 2, 1)
     ),
+    (("mpl-2", "mpl-copy"), "MPL-2.0"),
+    (("isc-grant", "isc-as-is", "isc-liability"), "ISC"),
+    (
+        ("unlicense", "unlicense-use", "unlicense-dedication", "unlicense-intent", "as-is", "mit-liability", "unlicense-see"),
+        "Unlicense",
+    ),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-as-is", "bsd-liability"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is", "bsd-liability"), "BSD-2-Clause"),
@@ -107,17 +161,17 @@ RULES = (
     (("apache-2",), "Apache-2.0"),
     (("mit-named",), "MIT"),
     (("mit-grant",), "MIT"),
-    (("gpl-3-or-later",), "GPL-3.0-or-later"),
-    (("gpl-3",), "GPL-3.0"),
-    (("gpl-2-or-later",), "GPL-2.0-or-later"),
-    (("gpl-2",), "GPL-2.0"),
+    (("mpl-2",), "MPL-2.0"),
+    (("isc-grant",), "ISC"),
+    (("unlicense",), "Unlicense"),
+    *(((name,), name) for name in IDENTIFIERS),
     (("cc-by-nc-4",), "CC-BY-NC-4.0"),
     (("cc-by-sa-4",), "CC-BY-SA-4.0"),
     (("cc-by-4",), "CC-BY-4.0"),
     (("all-rights-reserved",), "Proprietary"),
 )
 # Words one of which every known sentence has.
-CUES = r"licen[sc]e|permission|copyright|warranty|redistribut|rights[\s*#/>-]+reserved"
+CUES = r"licen[sc]e|permission|copyright|warranty|redistribut|rights[\s*#/>-]+reserved|unencumbered"
 # Sentences may end at a full stop or a new line that starts with a capital; list marks and comment signs don't count.
 SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[\s*#/>-]*[A-Z])"
 NO_SENTENCE = ""
