@@ -109,10 +109,9 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == REJECTED)
 
 
-def once_per_landing(df: DataFrame, key: str | list[str] = "recv_id") -> DataFrame:
-    """Drop landing copies: rows equal in ``key`` are identical, so any one of them stands for all."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+def once_per_landing(df: DataFrame) -> DataFrame:
+    """Drop landing copies: they are identical, so whole rows are compared, which hashes them instead of sorting."""
+    return df.distinct()
 
 
 def frame_trades(classified: DataFrame, keep: tuple[str, ...] = ("recv_id",)) -> DataFrame:

@@ -100,7 +100,7 @@ def routing_key_load(spark: SparkSession, base: str) -> DataFrame:
 def admitted_trades(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     """Trades of admitted frames, each landed frame once: ``recv_id``, ``pos``, ``cols``, trade columns."""
     c = classified_frames(spark, base, *cols)
-    return FR.once_per_landing(FR.frame_trades(c, ("recv_id", *cols)), ["recv_id", "pos"])
+    return FR.once_per_landing(FR.frame_trades(c, ("recv_id", *cols)))
 
 
 def frame_trades(spark: SparkSession, base: str) -> DataFrame:
@@ -166,11 +166,10 @@ def feed_gaps(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_frames(spark: SparkSession, base: str) -> DataFrame:
     """Admitted frames sent more than once with the same text, whose trades the metrics count again.
 
-    One shuffle on the text: the distinct count of ``recv_id`` is planned
-    with the text as the only exchange key.
+    Texts are compared by their SHA-256 digest and length, so that only these are shuffled.
     """
     c = FR.admitted(classified_frames(spark, base, "recv_at"))
-    grouped = c.groupBy("raw").agg(
+    grouped = c.groupBy(F.unhex(F.sha2("raw", 256)).alias("digest"), F.octet_length("raw").alias("bytes")).agg(
         F.min("recv_id").alias("first_recv_id"),
         F.count_distinct("recv_id").alias("copies"),
         F.min("recv_at").alias("first_recv_at"),
@@ -240,7 +239,7 @@ def watchlist_coverage(spark: SparkSession, base: str) -> DataFrame:
     trades = FR.frame_trades(trades, ("recv_id",)).select("recv_id", "pos", "symbol", "timestamp")
     matching = trades.join(watchlist_symbols(spark, base), "symbol", "left_semi")
     per_symbol = (
-        FR.once_per_landing(matching, ["recv_id", "pos"])
+        FR.once_per_landing(matching)
         .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("trades"), F.min("timestamp").alias("first_trade"), F.max("timestamp").alias("last_trade"))
     )

@@ -43,7 +43,7 @@ def all_records(spark: SparkSession, base: str, days: set[dt.date] | None = None
             rows = rows.where(wanted)
         return spread(rows, *RECORD_PLACE).withColumn("archived", F.lit(name == ARCHIVED))
 
-    return once_per_landing(part(ARCHIVED), list(RECORD_PLACE)).unionByName(part(RECORDS))
+    return once_per_landing(part(ARCHIVED)).unionByName(part(RECORDS))
 
 
 def load_sums(spark: SparkSession, base: str, store: str, days: set[dt.date] | None = None) -> None:
@@ -108,7 +108,7 @@ def write_with_counts(
     window, so a second run adds none. ``rejects`` holds the rejected rows of the last run.
     """
     run = S.run_folder(spark, "write_with_counts")
-    archived = once_per_landing(read_table(spark, base, ARCHIVED).select(*RECORD_PLACE, "value"), list(RECORD_PLACE))
+    archived = once_per_landing(read_table(spark, base, ARCHIVED).select(*RECORD_PLACE, "value"))
     conformed = C.conform_metrics(window_metrics(record_trades(archived, ()), WINDOW))
     receipt = Observation("receipt")
     counted = conformed.observe(receipt, *[count.alias(name) for name, count in _receipt().items()])
