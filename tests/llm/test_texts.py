@@ -92,6 +92,31 @@ def test_anchors_find_every_fingerprint_within_three_bits(spark):
     assert connected_components(links).where("component = 0").count() == len(prints) - 1
 
 
+def test_crowded_anchors_are_dealt_out_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWDED_CELL", 300)
+    # All agree in one half, as texts from one template can; the other half has groups of near ones.
+    rng = random.Random(9)
+    centers = [rng.getrandbits(32) for _ in range(900)]
+    for shift in (0, 32):
+        fixed = 0x5A5A5A5A << (32 - shift)
+        near = lambda: rng.choice(centers) ^ sum(1 << b for b in rng.sample(range(32), rng.randrange(3)))
+        prints = sorted({fixed | near() << shift for _ in range(1_800)})
+        signed = [(i, p - 2**64 if p >= 2**63 else p) for i, p in enumerate(prints)]
+        classes = spark.createDataFrame(signed, "node LONG, fingerprint LONG")
+        hub = list(range(len(prints)))
+        for i, p in enumerate(prints):
+            for j in range(i):
+                if (p ^ prints[j]).bit_count() <= 3 and hub[i] != hub[j]:
+                    low, high = sorted((hub[i], hub[j]))
+                    hub = [low if h == high else h for h in hub]
+        got = {r.node: r.component for r in connected_components(simhash.fingerprint_links(classes)).collect()}
+        assert [got.get(i, i) for i in range(len(prints))] == hub
+        cells = simhash._dealt(
+            classes.select("node", "fingerprint", F.inline(simhash._anchor_rows(F.lit(fixed >> (32 - shift)) % 2**31, int(not shift))))
+        )
+        assert cells.groupBy("cell").count().agg(F.max("count")).first()[0] < 300
+
+
 def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(0, 300)] + [(1000, 1001), (1001, 1000), (5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "src LONG, dst LONG")).collect()}
@@ -137,11 +162,19 @@ def test_packing_places_every_token_once(odd_docs, vocabulary):
         assert sum(n for _, n in places) <= 256
 
 
-def test_repeats_equal_a_search_of_every_passage(spark):
+@pytest.mark.parametrize("phrase", ["", "This phrase is in every document. "])
+def test_repeats_equal_a_search_of_every_passage(spark, monkeypatch, phrase):
     rng = random.Random(5)
     base = ["".join(rng.choices("ab", k=200)) for _ in range(3)]
     cut = lambda: rng.choice(base)[rng.randrange(150) :][: rng.randint(5, 90)]
     texts = [(d, "".join(cut() for _ in range(rng.randrange(7)))) for d in range(120)]
+    if phrase:  # with other text around it each time, and enough buckets for it to overfill one
+        monkeypatch.setattr(repeats, "BUCKET_BYTES", 2_000)
+        few = lambda: "".join(rng.choices("xy", k=rng.randint(1, 9)))
+        texts = [(d, t + few() + phrase + few() + t[:20]) for d, t in texts]
+        sample = spark.createDataFrame([(d, t.encode()) for d, t in texts], "id LONG, data BINARY")
+        buckets = 1 + sum(len(t) for _, t in texts) // 2_000
+        assert len(repeats._sampled_splitters(sample, len(texts), 50, buckets)[1])
     first = {}
     for d, t in texts:
         for i in range(len(t) - 49):

@@ -16,12 +16,15 @@ where two documents can agree are sorted:
 
 Equal anchors lie on the same side of every splitter, so no run of equal passages
 crosses a boundary. Where a task finds one segment in several documents, it settles
-all but the first itself and sends one, so copies don't pile up in a bucket.
+all but the first itself and sends one, so copies don't pile up in a bucket. An anchor that
+would overfill its bucket, such as a template phrase with other text around it in each document, is
+spread: its passages go out one by one, to buckets chosen by a hash of the whole passage.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +44,8 @@ SENT_BYTES = 32_000_000
 # Corpus text per bucket, and the expected size of the document sample that gives the splitters.
 BUCKET_BYTES = 12_000_000
 SPLITTER_DOCUMENTS = 1_000
+# Times that leading bytes must be in the sample before they can count as overfilling a bucket.
+COMMON_LEADS = 8
 NO_ID = -(2**63)
 
 
@@ -192,8 +197,13 @@ def _key(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes * np.uint64(0xD6E8FEB86659FD93))
 
 
-def _removals(texts: DataFrame, shared: DataFrame, length: int, buckets: int, splitters: np.ndarray) -> DataFrame:
-    """(part, ids, found): pairs (start, end) of bytes to remove, unordered and overlapping, with their documents."""
+def _removals(
+    texts: DataFrame, shared: DataFrame, length: int, buckets: int, splitters: np.ndarray, common: np.ndarray
+) -> DataFrame:
+    """(part, ids, found): pairs (start, end) of bytes to remove, unordered and overlapping, with their documents.
+
+    The passages of anchors that start with ``common`` bytes are spread over as many buckets again.
+    """
 
     def segments(docs: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         pack = zstandard.ZstdCompressor(level=3).compress
@@ -201,16 +211,18 @@ def _removals(texts: DataFrame, shared: DataFrame, length: int, buckets: int, sp
         wanted = np.sort(_key(ids, hashes.astype(np.uint64)))
         sent: dict[int, list[tuple]] = {}
         seen: dict[bytes, int] = {}
+        seen_passages: dict[bytes, int] = {}
         gone_ids, gone = [], []
         for block in _blocks(iter([docs.sort_values("id", kind="stable")]), length) if len(wanted) else ():
             mine = _key(block.ids[block.doc], block.hash & np.uint64(0xFFFFFFFF))
             run = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, mine), len(wanted) - 1)] == mine)
             text, doc, first = block.text, block.doc[run], block.first[run]
-            for i, s, o, b, x, y in zip(
+            for i, s, o, b, spread, x, y in zip(
                 block.ids[doc].tolist(),
                 (first - block.starts[doc]).tolist(),
                 (block.anchor[run] - first).tolist(),
                 np.searchsorted(splitters, block.lead[run], side="right").tolist(),
+                np.isin(block.lead[run], common).tolist(),
                 first.tolist(),
                 (block.last[run] + length).tolist(),
                 strict=True,
@@ -219,6 +231,15 @@ def _removals(texts: DataFrame, shared: DataFrame, length: int, buckets: int, sp
                 if seen.setdefault(segment, i) < i:
                     gone_ids.append(i)
                     gone.append((s, s + y - x))
+                elif spread:
+                    for j in range(y - x - length + 1):
+                        passage = segment[j : j + length]
+                        if seen_passages.setdefault(passage, i) < i:
+                            gone_ids.append(i)
+                            gone.append((s + j, s + j + length))
+                        else:
+                            b = buckets + zlib.crc32(passage) % buckets
+                            sent.setdefault(b, []).append((i, s + j, o - j, length, passage))
                 else:
                     sent.setdefault(b, []).append((i, s, o, y - x, segment))
         rows = [
@@ -313,8 +334,11 @@ def _repeated(numbers: np.ndarray, text: bytes, length: int) -> tuple[np.ndarray
     return np.concatenate(removed), np.concatenate(spans)
 
 
-def _sampled_splitters(texts: DataFrame, rows: int, length: int, buckets: int) -> np.ndarray:
-    """Leading anchor bytes that cut the corpus into about equal buckets, from a bounded sample of documents."""
+def _sampled_splitters(texts: DataFrame, rows: int, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Leading anchor bytes that cut the corpus into about equal buckets, and those that alone overfill one.
+
+    Both come from a bounded sample of documents. They decide where passages meet, never which ones go.
+    """
 
     def leads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _blocks(batches, length):
@@ -322,7 +346,9 @@ def _sampled_splitters(texts: DataFrame, rows: int, length: int, buckets: int) -
 
     sample = texts.sample(min(1.0, SPLITTER_DOCUMENTS / max(rows, 1)), seed=7)
     found = np.sort(np.frombuffer(b"".join(r[0] for r in sample.mapInPandas(leads, "lead binary").collect()), np.uint64))
-    return found[np.arange(1, buckets) * len(found) // buckets] if len(found) else found
+    leads, times = np.unique(found, return_counts=True)
+    common = leads[(times >= COMMON_LEADS) & (times * buckets > len(found))]
+    return found[np.arange(1, buckets) * len(found) // buckets] if len(found) else found, common
 
 
 def _cut(data: bytes, spans: np.ndarray) -> tuple[int, int, int, str, bytes]:
@@ -357,9 +383,9 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     )
     rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()
     buckets = 1 + size // BUCKET_BYTES
-    splitters = _sampled_splitters(texts, rows, length, buckets)
+    splitters, common = _sampled_splitters(texts, rows, length, buckets)
     parted = texts.withColumn("part", F.pmod("id", F.lit(buckets)))
-    removals = _removals(parted, _shared_anchors(texts, length, buckets), length, buckets, splitters)
+    removals = _removals(parted, _shared_anchors(texts, length, buckets), length, buckets, splitters, common)
 
     def cut(docs: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         ids, spans = _joined(found, np.int64)

@@ -8,6 +8,10 @@ They cover the space with radius 1, so each half has exactly one home anchor
 within one bit. A half one bit away from it lies within two bits of the same
 anchor. Each fingerprint is therefore sent to all (at most 16) anchors within
 covering radius plus threshold, and compared per anchor with those at home there.
+
+An anchor can be crowded: texts from one template may agree in one half and differ in the
+other. Within three bits, the other halves agree on at least one of their four bytes. So a crowded
+anchor's fingerprints are dealt out by those bytes, and no task compares all of them.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ BITS = 31
 # Rows compared at a time in a task, and the group size from which a group is divided again.
 BLOCK_ROWS = 200_000
 LARGE_GROUP = 2_000
+# Rows of an anchor from which they are dealt out to several tasks.
+CROWDED_CELL = 20_000
 
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -120,6 +126,16 @@ def _links(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"src": src, "dst": dst})
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of crowded cells once for each byte of their other half, in a cell for its value."""
+    sizes = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
+    crowded = written(sizes.where(F.col("size") > CROWDED_CELL).select("cell", F.lit(True).alias("crowded")), "crowded")
+    other = F.when(F.col("cell") < 1 << BITS, F.shiftrightunsigned("fingerprint", 32)).otherwise(F.col("fingerprint"))
+    value = [F.shiftright(other, 8 * k).bitwiseAND(F.lit(255)) + 256 * k + 1 for k in range(4)]
+    cells = F.when(F.col("crowded"), F.array(*[F.col("cell") + F.shiftleft(v, 32) for v in value])).otherwise(F.array("cell"))
+    return rows.join(crowded, "cell", "left").select("node", "fingerprint", "home", F.explode(cells).alias("cell"))
+
+
 def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (src, dst) that connect the fingerprints at most ``max_bits`` (up to 3) bits apart.
 
@@ -147,7 +163,7 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
         if held:
             yield _links(pd.concat(held, ignore_index=True), max_bits)
 
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInPandas(compare, "src long, dst long")
+    return _dealt(rows).repartition("cell").sortWithinPartitions("cell").mapInPandas(compare, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
