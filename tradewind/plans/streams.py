@@ -36,6 +36,8 @@ METRICS_ORDER = ("window_start", "symbol")
 # Row identities that spread a narrow file stream over all cores.
 RECORD_KEYS = ("partition", "offset")
 FRAME_KEYS = ("recv_id",)
+# Frame ids that a day of the published frames' index holds in one file.
+IDS_PER_FILE = 20_000_000
 
 
 def _folders(spark: SparkSession, job: str, checkpoint: str | None, output: str | None) -> tuple[str, str]:
@@ -99,24 +101,41 @@ def ingest_stream_df(frames: DataFrame, now: dt.datetime = RUN_AT) -> DataFrame:
 class IngestWriter:
     """Publishes each frame once, however late it or a copy of it lands.
 
-    Copies share their receipt time. So every batch also writes the ids that it
+    Copies share their receipt time. So every batch also adds the ids that it
     handled to an index by receipt day, and looks up only the days that its own
-    frames fall on. A replayed batch ignores its own earlier entries.
+    frames fall on.
+
+    The index is a few tables that double in size, like the digits of a binary counter: after n
+    batches, table k is in use if bit k of n is set. A batch merges the tables in use below
+    the first free one into it. So the index has few files however long the stream runs, and no
+    batch changes a table that it reads, which lets it run again after a failure.
     """
 
     def __init__(self, writer: BatchTableWriter, index: str) -> None:
         self.writer = writer
-        self.index = index
+        self.index = index.rstrip("/")
+
+    def _entries(self, spark: SparkSession, tables: list[int]) -> DataFrame:
+        schema = "recv_id BIGINT, day DATE"
+        if not tables:
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(f"{schema}, size INT").option("basePath", self.index)
+        return rows.parquet(*[f"{self.index}/size={k}" for k in tables]).drop("size")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        in_use = [k for k in range(batch_id.bit_length()) if batch_id >> k & 1]
+        free = next(k for k in range(batch_id.bit_length() + 1) if k not in in_use)
         frames = batch.withColumn("day", F.coalesce(F.to_date("recv_at"), F.lit(dt.date(1970, 1, 1))))
         frames = frames.dropDuplicates(["recv_id"]).persist()
         try:
             days = [row["day"] for row in frames.select("day").distinct().collect()]
-            handled = read_batches(batch.sparkSession, self.index, "recv_id BIGINT, day DATE", before=batch_id)
-            fresh = frames.join(handled.where(F.col("day").isin(days)), ["day", "recv_id"], "left_anti")
-            entries = fresh.select("recv_id", "day").write.mode("overwrite")
-            entries.partitionBy("day").parquet(batch_folder(self.index, batch_id))
+            handled = self._entries(spark, in_use).where(F.col("day").isin(days))
+            fresh = frames.join(handled, ["day", "recv_id"], "left_anti")
+            merged = fresh.select("recv_id", "day").unionByName(self._entries(spark, [k for k in in_use if k < free]))
+            files = 1 + merged.count() // IDS_PER_FILE
+            dealt = merged.repartition("day", F.pmod("recv_id", F.lit(files)))
+            dealt.write.mode("overwrite").partitionBy("day").parquet(f"{self.index}/size={free}")
             self.writer(fresh.drop("day"), batch_id)
         finally:
             frames.unpersist()
