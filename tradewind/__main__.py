@@ -22,7 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tradewind.plans import consumers, feed, history, records, sessions, store, streams
+from tradewind.plans import consumers, feed, history, prices, records, sessions, store, streams
 
 JOBS = {
     name: getattr(module, attr)
@@ -45,6 +45,7 @@ JOBS = {
         (consumers, ("late_trade_corrections", "quiet_feed_flush", "stream_progress_log", "open_window_state")),
         (sessions, ("session_match_stream",)),
         (history, ("metrics_rollup_store", "write_with_counts", "symbol_point_lookup")),
+        (prices, ("quarantine_bad_prices", "symbol_correlations")),
     )
     for attr in names
     for name in (attr.removesuffix("_job"),)
