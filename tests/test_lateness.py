@@ -67,3 +67,14 @@ def test_a_far_future_trade_makes_later_trades_late(spark):
         "id", F.col("t").cast("timestamp").alias("timestamp"), F.col("a").cast("timestamp").alias("arrival")
     )
     assert sorted(r.id for r in late_drops(df, "arrival").collect()) == [3]
+
+
+def test_watermarks_of_a_long_topic_are_not_broadcast(spark, capsys):
+    # Made-up trades, one a second: the planner takes so small a table for one to broadcast.
+    rows = spark.range(3000).select("id", F.timestamp_seconds("id").alias("timestamp"), F.timestamp_seconds("id").alias("arrival"))
+    late = F.when(F.col("id") == 2900, F.timestamp_seconds(F.lit(0))).otherwise(F.col("timestamp"))
+    drops = late_drops(rows.withColumn("timestamp", late), "arrival")
+    assert [r.id for r in drops.collect()] == [2900]
+    drops.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [_batch" in plan and "BroadcastHashJoin [_batch" not in plan

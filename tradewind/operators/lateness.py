@@ -53,15 +53,16 @@ def late_drops(
     timed = timed.withColumn("_batch", batch).withColumn("_event_us", F.unix_micros("timestamp"))
     per_batch = timed.groupBy("_batch").agg(F.max("_event_us").alias("_max_us"))
     # What a slot has seen counts from the second slot after it on.
-    shifted = per_batch.select((F.col("_batch") + 1).alias("_batch"), "_max_us")
-    asked = per_batch.select("_batch", F.lit(None).cast("long").alias("_max_us"))
-    visible = shifted.unionByName(asked).groupBy("_batch").agg(F.max("_max_us").alias("_max_us"))
+    asked = F.struct("_batch", F.lit(None).cast("long").alias("_max_us"))
+    shifted = F.struct((F.col("_batch") + 1).alias("_batch"), "_max_us")
+    visible = per_batch.select(F.inline(F.array(asked, shifted))).groupBy("_batch").agg(F.max("_max_us").alias("_max_us"))
     marks = running_max_before(visible, "_batch", "_max_us", "_seen_us").select(
         "_batch", (F.col("_seen_us") - F.lit(delay_seconds * MICROS)).alias("_wm_us")
     )
     span = F.lit(length_seconds * MICROS)
     end_us = F.col("_event_us") - F.pmod(F.col("_event_us"), span) + span
-    joined = timed.join(marks, "_batch")
+    # A slot has one mark, and a long topic has millions of slots: too many to broadcast, whatever size the planner expects.
+    joined = timed.join(marks.hint("merge"), "_batch")
     return (
         joined.where(F.col("_wm_us").isNotNull() & (end_us <= F.col("_wm_us")))
         .withColumn("window_end", F.timestamp_micros(end_us))
